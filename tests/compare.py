@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,9 +30,14 @@ def _norm(value):
     if hasattr(value, "item"):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
-        return (1, value.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(value, "isoformat"):
-        return (1, value.replace(tzinfo=None).isoformat() if hasattr(value, "tzinfo") else value.isoformat())
+        value = value.to_pydatetime()
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None)
+        if value.time() == dt.time(0):
+            return (1, value.date().isoformat())
+        return (1, value.isoformat())
+    if isinstance(value, dt.date):
+        return (1, value.isoformat())
     if value is pd.NaT:
         return (0, "")
     return (1, value)
