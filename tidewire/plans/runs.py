@@ -111,6 +111,17 @@ def serving_projection(spark: SparkSession, base: str) -> DataFrame:
     return shape_top_mentions(per_event)
 
 
+SERVING_PROJECTION_SQL = """
+WITH m AS (SELECT CASE WHEN regexp_full_match(trim(GLOBALEVENTID, ' \t\n\r'), '[+-]?[0-9]+')
+                       THEN try_cast(trim(GLOBALEVENTID, ' \t\n\r') AS BIGINT) END AS id FROM feed_mentions)
+SELECT e.GLOBALEVENTID AS globaleventid, CAST(count(m.id) AS BIGINT) AS total,
+       CAST(e.MonthYear AS VARCHAR) AS year_month, CAST(round_even(e.AvgTone, 0) AS BIGINT) AS avg_tone,
+       e.EventCode AS event_code, e.MonthYear AS year_month_int
+FROM feed_events e LEFT JOIN m ON e.GLOBALEVENTID = m.id
+GROUP BY e.GLOBALEVENTID, e.MonthYear, e.AvgTone, e.EventCode
+"""
+
+
 def stats_job(spark: SparkSession, base: str, batch_id: str | None = None,
               out: str | None = None) -> DataFrame:
     """Serving tables and derived views; word counts over one news batch."""

@@ -46,8 +46,12 @@ def batch_folder(base: str, batch_id: str) -> str:
 
 
 def write_batches(df: DataFrame, base: str, fmt: str = "parquet") -> None:
-    """Write every batch present in ``df``, replacing only those batches."""
-    (_writer(df, fmt)
+    """Write every batch present in ``df``, replacing only those batches.
+
+    Rows are rebalanced on the batch first, so each batch folder gets few
+    files, while adaptive execution still splits an oversized batch.
+    """
+    (_writer(df.hint("rebalance", "batch_id"), fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id")
      .save(base))
@@ -59,6 +63,15 @@ def write_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet") -
     _writer(rows, fmt).save(batch_folder(base, batch_id))
 
 
+def append_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet") -> None:
+    """Add batch ``batch_id`` to a cumulative history, replacing any earlier copy.
+
+    Columns are matched by name, duplicates inside the batch stay, and no
+    other batch is touched.
+    """
+    write_batch(df, base, batch_id, fmt)
+
+
 def read_batches(spark: SparkSession, base: str, schema: T.StructType, fmt: str = "parquet",
                  batch_ids: list[str] | None = None) -> DataFrame:
     """Read stored batches with a fixed schema; ``batch_id`` stays text.
