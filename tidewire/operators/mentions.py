@@ -28,15 +28,18 @@ def mention_counts(mentions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_mentions")))
 
 
-def mentions_per_event_from_counts(events: DataFrame, counts: DataFrame) -> DataFrame:
-    """Group events by id, month, tone and code and multiply in the mention count.
+def event_groups(events: DataFrame) -> DataFrame:
+    """Event rows grouped by id, month, tone and code, with ``n_rows`` per group."""
+    return events.groupBy(*EVENT_GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def per_event_from_groups(groups: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join event groups to mention counts: ``total = n_mentions * n_rows``.
 
-    ``total`` is the id's mention count times the number of event rows in the
-    group, so a repeated event row doubles its total and an event with no
-    mention gets 0.
+    So a repeated event row doubles its total and an event with no mention
+    gets 0.  Both inputs hold at most one row per group or id, so the join
+    carries no skew however hot an event is.
     """
-    groups = (events.groupBy(*EVENT_GROUP)
-              .agg(F.count(F.lit(1)).alias("n_rows")))
     joined = groups.join(counts, "GLOBALEVENTID", "left")
     return joined.select(
         F.col("GLOBALEVENTID").alias("globaleventid"),
@@ -48,6 +51,11 @@ def mentions_per_event_from_counts(events: DataFrame, counts: DataFrame) -> Data
     )
 
 
+def mentions_per_event_from_counts(events: DataFrame, counts: DataFrame) -> DataFrame:
+    """Group events by id, month, tone and code and multiply in the mention count."""
+    return per_event_from_groups(event_groups(events), counts)
+
+
 def mentions_per_event(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Mentions per event over all rows of both tables."""
     return mentions_per_event_from_counts(events, mention_counts(mentions))

@@ -1,0 +1,72 @@
+"""An append-only store of per-file partial results for incremental jobs.
+
+Streaming jobs fold each arriving feed file into partial rows keyed by
+``(batch_id, source_file)``.  Every write is appended with the micro-batch's
+epoch and a fresh write id; readers keep, per key, only the rows of its latest
+write.  So a file delivered again (or an epoch re-run after a failure)
+replaces its earlier partials, a batch that arrives in pieces adds one key per
+piece, and nothing is ever rewritten in place.
+
+Each key also writes one marker row, so a file whose new contents yield no
+items still supersedes its older partials.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+KEY = ("batch_id", "source_file")
+
+
+def source_file() -> F.Column:
+    """Name of the file a streamed row came from."""
+    return F.col("_metadata.file_name")
+
+
+def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFrame | None = None) -> None:
+    """Append one micro-batch's partial rows, with a marker row per key.
+
+    ``seen`` is the micro-batch itself: every (batch, file) in it gets a
+    marker, including files whose rows produced no partial.
+    """
+    keys = (seen if seen is not None else partials).select(*KEY)
+    markers = (keys.distinct()
+               .select(*KEY, *[F.lit(None).cast(partials.schema[c].dataType).alias(c)
+                               for c in partials.columns if c not in KEY], F.lit(True).alias("_marker")))
+    rows = partials.withColumn("_marker", F.lit(False)).unionByName(markers)
+    write_id = uuid.uuid4().hex
+    (rows.withColumn("_epoch", F.lit(epoch_id).cast("long"))
+     .withColumn("_write", F.lit(write_id))
+     .withColumn("batch_day", F.substring("batch_id", 1, 8))
+     .write.mode("append").partitionBy("batch_day").parquet(path))
+
+
+def current_partials(spark: SparkSession, path: str, schema: T.StructType,
+                     batch_ids: list[str] | None = None) -> DataFrame:
+    """Rows of each key's latest write, marker rows removed.
+
+    With ``batch_ids`` only those batches are read; their day folders are
+    pruned before the files open.
+    """
+    full = T.StructType(list(schema.fields) + [
+        T.StructField("_marker", T.BooleanType(), True),
+        T.StructField("_epoch", T.LongType(), True), T.StructField("_write", T.StringType(), True),
+        T.StructField("batch_day", T.StringType(), True)])
+    try:
+        rows = spark.read.schema(full).option("basePath", path).parquet(path)
+        if batch_ids is not None:
+            days = sorted({b[:8] for b in batch_ids if b})
+            rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    latest = F.max(F.struct("_epoch", "_write")).over(Window.partitionBy(*KEY))
+    return (rows.withColumn("_latest", latest)
+            .where((F.col("_latest._epoch") == F.col("_epoch")) & (F.col("_latest._write") == F.col("_write")))
+            .where(~F.col("_marker"))
+            .drop("_marker", "_epoch", "_write", "_latest", "batch_day"))
