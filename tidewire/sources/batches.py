@@ -16,15 +16,15 @@ from pyspark.sql import types as T
 
 from tidewire.schemas import with_batch
 
-# Options of the enriched-batch text format.  '\N' marks null so that the
-# empty string survives; white space at the edges of a field is kept.
+# Options of the enriched-batch text format.  '\N' marks null and the empty
+# string is written quoted, so both survive; white space at the edges of a
+# field is kept.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
