@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from tidewire.functions.text import feed_tokens, is_stop_word, kept_feed_tokens
+from tidewire.session import checkpoint_dir
 
 
 def _kept_words(news: DataFrame, stop_words) -> DataFrame:
@@ -36,22 +38,54 @@ def text_without_stopwords(news: DataFrame, stop_words=SPARK_ENGLISH_STOP_WORDS)
                     F.array_join(kept_feed_tokens("NewsText", stop_words), " ").alias("clean_text")))
 
 
-def approx_top_words(news: DataFrame, k: int = 200, sample_fraction: float = 0.05,
-                     candidates: int = 5_000, seed: int = 7,
+def _local_summaries(candidates: int):
+    def summarise(batches):
+        counts = None
+        for pdf in batches:
+            vc = pdf["word"].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.sort_values(ascending=False, kind="stable")
+        kept = counts.iloc[:candidates]
+        # Any word this task did not report occurs here at most `floor` times.
+        floor = int(counts.iloc[candidates]) if len(counts) > candidates else 0
+        yield pd.DataFrame({"word": kept.index.astype(str), "local": kept.values.astype("int64"),
+                            "floor": floor})
+    return summarise
+
+
+def approx_top_words(news: DataFrame, k: int = 200, candidates: int = 5_000,
                      stop_words=SPARK_ENGLISH_STOP_WORDS) -> DataFrame:
-    """The ``k`` most frequent words, counted exactly on a bounded candidate set.
-
-    A sample of the texts ranks candidate words; the ``candidates`` best are
-    broadcast (a size fixed by the parameter) and only those words are counted
-    over the full history, so the final shuffle carries at most ``candidates``
-    rows per map task instead of every distinct word.  Returned counts are
-    exact; which words enter depends on the sample, so ``candidates`` should be
-    generously above ``k``.
+    """The ``k`` most frequent words, counted exactly on a bounded shortlist.
+
+    Each task summarises its own words (its ``candidates`` most frequent and
+    the count below which it reported nothing); the merged summaries give a
+    shortlist of at most ``candidates`` words, broadcast with that fixed
+    bound, and only those words are counted exactly over all texts.  The
+    shuffle then carries at most ``candidates`` rows per map task instead of
+    every distinct word.
+
+    The shortlist is proven complete when every unlisted word's largest
+    possible count stays below half the k-th exact count; otherwise the
+    words are counted in full.  Either way the counts returned are exact.
     """
+    checkpoint_dir(news.sparkSession)
     words = _kept_words(news, stop_words)
-    sampled = _kept_words(news.sample(fraction=sample_fraction, seed=seed), stop_words)
-    shortlist = (sampled.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-                 .orderBy(F.desc("_n"), F.asc("word")).limit(candidates).select("word"))
-    counted = (words.join(F.broadcast(shortlist), "word", "left_semi")
-               .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("count")))
-    return counted.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    summaries = words.mapInPandas(_local_summaries(candidates),
+                                  schema="word string, local long, floor long").checkpoint(eager=True)
+    merged = summaries.groupBy("word").agg(F.sum("local").alias("_low"))
+    shortlist = merged.orderBy(F.desc("_low"), F.asc("word")).limit(candidates).select("word", "_low")
+    shortlist = shortlist.checkpoint(eager=True)
+    counted = (words.join(F.broadcast(shortlist.select("word")), "word", "left_semi")
+               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    top = counted.orderBy(F.desc("count"), F.asc("word")).limit(k).checkpoint(eager=True)
+
+    floors = summaries.agg(F.sum("floor").alias("f")).first()["f"] or 0
+    listed = shortlist.count()
+    cutoff = shortlist.agg(F.min("_low").alias("m")).first()["m"] if listed >= candidates else 0
+    kth = top.agg(F.min("count").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    unlisted_max = floors + (cutoff or 0)
+    if kth["n"] < k and listed >= candidates or (kth["m"] is not None and unlisted_max >= kth["m"] / 2):
+        top = top_words(word_counts(news, stop_words), k)
+    return top.select("word", F.col("count").cast("double").alias("count"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.schemas import FEED_SCHEMAS, with_batch
+from tidewire.session import checkpoint_dir
 
 UNPACKED = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -104,6 +105,7 @@ def land(spark: SparkSession, archives: DataFrame, raw: str) -> DataFrame:
     unzipped a single time for both the landing and the report.  Returns one
     row per archive: ``(archive, member, batch_id, lines, error)``.
     """
+    checkpoint_dir(spark)
     unpacked = unpack(archives).checkpoint(eager=True)
     (unpacked.where(F.col("error").isNull() & F.col("line").isNotNull())
      .select("line", "kind", "batch_id")
