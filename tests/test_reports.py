@@ -40,6 +40,8 @@ CASES = [
     ("validate_events", runs.validate_events, runs.VALIDATE_EVENTS_SQL),
     ("validate_mentions", runs.validate_mentions, runs.VALIDATE_MENTIONS_SQL),
     ("serving_projection", runs.serving_projection, runs.SERVING_PROJECTION_SQL),
+    ("stats_job", runs.stats_job, runs.STATS_JOB_SQL),
+    ("refresh_derived", runs.refresh_derived, runs.REFRESH_DERIVED_SQL),
 ]
 
 

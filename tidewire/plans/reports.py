@@ -204,14 +204,19 @@ def word_counts(spark: SparkSession, base: str, batch_id: str | None = None) ->
     return words.word_counts(news)
 
 
-WORD_COUNTS_SQL = f"""
+def word_counts_sql(condition: str = "TRUE") -> str:
+    """Word counts over the news rows meeting ``condition``."""
+    return f"""
 SELECT word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT {_FEED_TOKENS_SQL} AS word FROM feed_news WHERE NewsText IS NOT NULL) t
+FROM (SELECT {_FEED_TOKENS_SQL} AS word FROM feed_news WHERE NewsText IS NOT NULL AND ({condition})) t
 WHERE lower(word) NOT IN {sql_list()}
 GROUP BY word
 """
 
 
+WORD_COUNTS_SQL = word_counts_sql()
+
+
 def top_words(spark: SparkSession, base: str) -> DataFrame:
     """The 200 most frequent words."""
     return words.top_words(word_counts(spark, base))

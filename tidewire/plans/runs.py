@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import mentions, validate, words
-from tidewire.plans import jobs
+from tidewire.plans import jobs, reports
 from tidewire.plans.serving import serving_projection as shape_top_mentions
 from tidewire.session import run_dir
 from tidewire.sources import manifest, pages
@@ -132,6 +132,23 @@ def stats_job(spark: SparkSession, base: str, batch_id: str | None = None,
                       read_table(spark, base, "feed_mentions"), news, batch_id, store)
 
 
+STATS_JOB_SQL = f"""
+SELECT 'top_events' AS serving_table, country_code AS item, CAST(total AS DOUBLE) AS value
+FROM ({reports.COUNTRY_TOTALS_SQL}) a
+UNION ALL
+SELECT 'top_channels', mention_source_name, CAST(total AS DOUBLE) FROM ({reports.TOP_SOURCES_SQL}) b
+UNION ALL
+SELECT 'news_to_show', word, CAST(count AS DOUBLE)
+FROM ({reports.word_counts_sql("batch_id = (SELECT max(batch_id) FROM feed_news)")}) c
+UNION ALL
+SELECT 'news_to_show_view', word, CAST(count AS DOUBLE)
+FROM (SELECT * FROM ({reports.word_counts_sql("batch_id = (SELECT max(batch_id) FROM feed_news)")}) w
+      ORDER BY count DESC, word LIMIT 200) d
+UNION ALL
+SELECT 'avg_tone_view', year_month, tone FROM ({reports.MONTHLY_TONE_SQL}) e
+"""
+
+
 def refresh_derived(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load the word and tone serving tables, then recompute both derived views."""
     store = ParquetServingStore(spark, out or run_dir(spark, "serving"))
@@ -144,6 +161,13 @@ def refresh_derived(spark: SparkSession, base: str, out: str | None = None) -> D
     return jobs.view_items(store)
 
 
+REFRESH_DERIVED_SQL = f"""
+SELECT 'avg_tone_view' AS view, year_month AS item, tone AS value FROM ({reports.MONTHLY_TONE_SQL}) a
+UNION ALL
+SELECT 'news_to_show_view', word, CAST(count AS DOUBLE) FROM ({reports.TOP_WORDS_SQL}) b
+"""
+
+
 def dashboard_feeds(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The six dashboard feeds, also written as JSON arrays."""
     feeds = jobs.dashboard_feeds(
