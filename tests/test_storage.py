@@ -18,6 +18,8 @@ def _write(path: str, text: str) -> None:
 
 
 def test_raw_mentions_quote_short_and_long_lines(spark, scratch):
+    # Made-up feed lines for the test: a field opening with a quote, a short
+    # line, a line with extra fields and an id padded with spaces.
     full = ["5", "20190601000000", "20190601001500", "1", '"quoted start', "http://a/1", "1",
             "-1", "-1", "-1", "1", "100", "1200", "-1.5", "", "x"]
     short = ["7", "20190601000000"]
@@ -39,6 +41,7 @@ def test_raw_mentions_quote_short_and_long_lines(spark, scratch):
 
 
 def test_raw_events_keep_long_ids_leading_zeros_and_doubles(spark, scratch):
+    # A made-up event line for the test.
     fields = [""] * len(EVENT_COLUMNS)
     idx = {c: i for i, c in enumerate(EVENT_COLUMNS)}
     fields[idx["GLOBALEVENTID"]] = "8589934593"
