@@ -35,6 +35,9 @@ CASES = [
     ("events_with_articles", reports.events_with_articles, reports.EVENTS_WITH_ARTICLES_SQL),
     ("batch_counts", reports.batch_counts, reports.BATCH_COUNTS_SQL),
     ("batch_time_parts", reports.batch_time_parts, reports.BATCH_TIME_PARTS_SQL),
+    ("fetch_outcomes", reports.fetch_outcomes, reports.FETCH_OUTCOMES_SQL),
+    ("mention_delays", reports.mention_delays, reports.MENTION_DELAYS_SQL),
+    ("country_monthly_tone", reports.country_monthly_tone, reports.COUNTRY_MONTHLY_TONE_SQL),
     ("manifest_select", runs.manifest_select, runs.MANIFEST_SELECT_SQL),
     ("latest_batch", runs.latest_batch, runs.LATEST_BATCH_SQL),
     ("validate_events", runs.validate_events, runs.VALIDATE_EVENTS_SQL),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.functions.stopwords import sql_list
-from tidewire.operators import articles, categories, channels, countries, links, mentions, words
+from tidewire.operators import articles, categories, channels, countries, links, mentions, monitoring, words
 from tidewire.sources.tables import read_table
 
 # ---------------------------------------------------------------- countries
@@ -403,3 +403,57 @@ FROM t
 def extract_articles(spark: SparkSession, base: str) -> DataFrame:
     """Story text of every fetched page."""
     return links.extract_articles(read_table(spark, base, "fetched_pages"))
+
+
+# ---------------------------------------------------------------- feed health
+
+
+def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per host: how the article fetches ended."""
+    return monitoring.fetch_outcomes(read_table(spark, base, "fetched_pages"))
+
+
+FETCH_OUTCOMES_SQL = """
+WITH u AS (
+  SELECT lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1)) AS host, url,
+         count(*) AS n,
+         count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) AS ok,
+         count(*) FILTER (WHERE http_status BETWEEN 400 AND 499) AS c4,
+         count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS c5,
+         count(*) FILTER (WHERE http_status IS NULL) AS na
+  FROM fetched_pages GROUP BY 1, 2)
+SELECT host, CAST(sum(n) AS BIGINT) AS attempts, CAST(count(*) AS BIGINT) AS urls,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS retried_urls, CAST(sum(ok) AS BIGINT) AS ok,
+       CAST(sum(c4) AS BIGINT) AS client_error, CAST(sum(c5) AS BIGINT) AS server_error,
+       CAST(sum(na) AS BIGINT) AS no_answer
+FROM u GROUP BY host
+"""
+
+
+def mention_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions per landing delay, in 15-minute batches."""
+    return monitoring.mention_delays(read_table(spark, base, "feed_mentions"))
+
+
+MENTION_DELAYS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(MentionTimeDate, '[0-9]{14}')
+              THEN try_strptime(MentionTimeDate, '%Y%m%d%H%M%S') END AS m,
+         CASE WHEN regexp_full_match(substr(batch_id, 1, 12), '[0-9]{12}')
+              THEN try_strptime(substr(batch_id, 1, 12), '%Y%m%d%H%M') END AS b
+  FROM feed_mentions)
+SELECT CAST(floor((epoch(b) - epoch(m)) / 900) AS INTEGER) AS delay, CAST(count(*) AS BIGINT) AS mentions
+FROM t WHERE m IS NOT NULL AND b IS NOT NULL GROUP BY 1
+"""
+
+
+def country_monthly_tone(spark: SparkSession, base: str) -> DataFrame:
+    """Events and mean tone per actor-1 country and month."""
+    return countries.country_monthly_tone(read_table(spark, base, "feed_events"))
+
+
+COUNTRY_MONTHLY_TONE_SQL = """
+SELECT Actor1CountryCode AS country_code, CAST(MonthYear AS VARCHAR) AS year_month,
+       CAST(count(*) AS BIGINT) AS events, avg(AvgTone) AS tone
+FROM feed_events WHERE Actor1CountryCode IS NOT NULL GROUP BY 1, 2
+"""
