@@ -116,3 +116,15 @@ def test_jdbc_parallel_writers(spark, sf001):
                                                           read_table(spark, sf001, "feed_mentions")))
     store.write("top_mentions", rows, partition_by="year_month_int", writers=20)
     assert store.read("TOP_MENTIONS").count() == rows.count()
+
+
+def test_validated_mentions_land_typed_clean_rows(spark, sf001, scratch):
+    from tidewire.operators import validate
+    from tidewire.plans import runs
+    quarantined = runs.validate_mentions(spark, sf001, out=scratch)
+    clean = validate.clean_mentions(validate.read_outcome(spark, scratch, "clean"))
+    total = read_table(spark, sf001, "feed_mentions").count()
+    assert clean.count() + quarantined.count() == total
+    types = dict(clean.dtypes)
+    assert types["GLOBALEVENTID"] == "bigint" and types["MentionTimeDate"] == "timestamp"
+    assert types["EventTimeDate"] == "timestamp"

@@ -1,13 +1,13 @@
 """Validation of raw feed rows: typed clean rows and quarantined rows with a reason.
 
-Each row gets its first failing reason in one projection; clean and
-quarantined rows are the two sides of one filter, so a writer can land both
-from a single scan.
+Each row gets its first failing reason in one projection, and one write lands
+every checked row under ``outcome=clean`` or ``outcome=quarantine``, so the
+raw table is scanned once; readers of either side prune the other folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.times import event_id, int_date, stamp_to_timestamp
@@ -59,3 +59,14 @@ def clean_mentions(checked: DataFrame) -> DataFrame:
             .withColumn("EventTimeDate", F.col("_event_time"))
             .withColumn("MentionTimeDate", F.col("_mention_time"))
             .drop("_id", "_event_time", "_mention_time", "reason"))
+
+
+def land_checked(checked: DataFrame, out: str) -> None:
+    """Write checked rows once, split into ``outcome=clean`` and ``outcome=quarantine``."""
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+
+
+def read_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    """The landed rows of one outcome (the other folder is pruned)."""
+    return spark.read.parquet(out).where(F.col("outcome") == outcome).drop("outcome")

@@ -58,13 +58,13 @@ SELECT max(batch_id) AS batch_id FROM ({MANIFEST_SELECT_SQL}) s HAVING max(batch
 
 
 def validate_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Land clean and quarantined event rows; return the quarantined ones."""
+    """Land clean and quarantined event rows in one pass; return the quarantined ones.
+
+    Clean rows are read back with ``validate.clean_events(read_outcome(..., "clean"))``.
+    """
     out = out or run_dir(spark, "validated-events")
-    checked = validate.event_reason(read_table(spark, base, "feed_events"))
-    validate.clean_events(checked).write.mode("overwrite").parquet(f"{out}/clean")
-    validate.quarantined_events(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(
-        "GLOBALEVENTID", "SQLDATE", "DATEADDED", "batch_id", "reason")
+    validate.land_checked(validate.event_reason(read_table(spark, base, "feed_events")), out)
+    return validate.quarantined_events(validate.read_outcome(spark, out, "quarantine"))
 
 
 VALIDATE_EVENTS_SQL = """
@@ -81,13 +81,14 @@ WHERE reason IS NOT NULL
 
 
 def validate_mentions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Land typed clean mention rows and quarantined ones; return the quarantined."""
+    """Land typed clean mention rows and quarantined ones in one pass; return the quarantined.
+
+    Clean rows, with the id as bigint and both times as timestamps, are read
+    back with ``validate.clean_mentions(read_outcome(..., "clean"))``.
+    """
     out = out or run_dir(spark, "validated-mentions")
-    checked = validate.mention_reason(read_table(spark, base, "feed_mentions"))
-    validate.clean_mentions(checked).write.mode("overwrite").parquet(f"{out}/clean")
-    validate.quarantined_mentions(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(
-        "GLOBALEVENTID", "MentionIdentifier", "batch_id", "reason")
+    validate.land_checked(validate.mention_reason(read_table(spark, base, "feed_mentions")), out)
+    return validate.quarantined_mentions(validate.read_outcome(spark, out, "quarantine"))
 
 
 VALIDATE_MENTIONS_SQL = """
