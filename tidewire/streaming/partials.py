@@ -1,18 +1,25 @@
 """An append-only store of per-file partial results for incremental jobs.
 
 Streaming jobs fold each arriving feed file into partial rows keyed by
-``(batch_id, source_file)``.  Every write is appended with the micro-batch's
-epoch and a fresh write id; readers keep, per key, only the rows of its latest
-write.  So a file delivered again (or an epoch re-run after a failure)
+``(batch_id, source_file)``.  Every write is appended with its write time and a
+fresh write id (not with Spark's epoch, which restarts with a new checkpoint);
+readers keep, per key, only the rows of its latest write.  So a file delivered again (or an epoch re-run after a failure)
 replaces its earlier partials, a batch that arrives in pieces adds one key per
 piece, and nothing is ever rewritten in place.
 
 Each key also writes one marker row, so a file whose new contents yield no
 items still supersedes its older partials.
+
+The store grows with every write, so it is compacted from time to time: the
+current rows of every key are written once into a new generation folder, which
+is listed in ``_generations`` only when complete.  Readers and writers use the
+newest listed generation; older generations stay untouched for a retention
+policy to remove.  One job writes to a store at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +27,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = ("batch_id", "source_file")
+_TAGS = [
+    T.StructField("_marker", T.BooleanType(), True),
+    T.StructField("_seq", T.LongType(), True),
+    T.StructField("_write", T.StringType(), True),
+    T.StructField("batch_day", T.StringType(), True),
+]
+GENERATIONS = T.StructType([T.StructField("gen", T.IntegerType()), T.StructField("folder", T.StringType())])
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def generation(spark: SparkSession, path: str) -> tuple[int, str]:
+    """The newest listed generation and its folder (generation 0 when none is listed)."""
+    try:
+        row = (spark.read.schema(GENERATIONS).parquet(f"{path}/_generations")
+               .orderBy(F.desc("gen")).limit(1).first())
+    except Exception as err:
+        if not _missing(err):
+            raise
+        row = None
+    return (row["gen"], row["folder"]) if row else (0, f"{path}/gen-0")
 
 
 def source_file() -> F.Column:
@@ -31,7 +61,8 @@ def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFra
     """Append one micro-batch's partial rows, with a marker row per key.
 
     ``seen`` is the micro-batch itself: every (batch, file) in it gets a
-    marker, including files whose rows produced no partial.
+    marker, including files whose rows produced no partial.  ``epoch_id`` is
+    the micro-batch's number, kept for tracing only.
     """
     keys = (seen if seen is not None else partials).select(*KEY)
     markers = (keys.distinct()
@@ -39,10 +70,31 @@ def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFra
                                for c in partials.columns if c not in KEY], F.lit(True).alias("_marker")))
     rows = partials.withColumn("_marker", F.lit(False)).unionByName(markers)
     write_id = uuid.uuid4().hex
-    (rows.withColumn("_epoch", F.lit(epoch_id).cast("long"))
+    _, folder = generation(partials.sparkSession, path)
+    (rows.withColumn("_seq", F.lit(time.time_ns()).cast("long"))
      .withColumn("_write", F.lit(write_id))
+     .withColumn("_epoch", F.lit(epoch_id).cast("long"))
      .withColumn("batch_day", F.substring("batch_id", 1, 8))
-     .write.mode("append").partitionBy("batch_day").parquet(path))
+     .write.mode("append").partitionBy("batch_day").parquet(folder))
+
+
+def _latest_rows(spark: SparkSession, path: str, schema: T.StructType,
+                 batch_ids: list[str] | None) -> DataFrame | None:
+    _, folder = generation(spark, path)
+    full = T.StructType(list(schema.fields) + _TAGS)
+    try:
+        rows = spark.read.schema(full).option("basePath", folder).parquet(folder)
+    except Exception as err:
+        if _missing(err):
+            return None
+        raise
+    if batch_ids is not None:
+        days = sorted({b[:8] for b in batch_ids if b})
+        rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
+    latest = F.max(F.struct("_seq", "_write")).over(Window.partitionBy(*KEY))
+    return (rows.withColumn("_latest", latest)
+            .where((F.col("_latest._seq") == F.col("_seq")) & (F.col("_latest._write") == F.col("_write")))
+            .drop("_latest"))
 
 
 def current_partials(spark: SparkSession, path: str, schema: T.StructType,
@@ -52,21 +104,18 @@ def current_partials(spark: SparkSession, path: str, schema: T.StructType,
     With ``batch_ids`` only those batches are read; their day folders are
     pruned before the files open.
     """
-    full = T.StructType(list(schema.fields) + [
-        T.StructField("_marker", T.BooleanType(), True),
-        T.StructField("_epoch", T.LongType(), True), T.StructField("_write", T.StringType(), True),
-        T.StructField("batch_day", T.StringType(), True)])
-    try:
-        rows = spark.read.schema(full).option("basePath", path).parquet(path)
-        if batch_ids is not None:
-            days = sorted({b[:8] for b in batch_ids if b})
-            rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = F.max(F.struct("_epoch", "_write")).over(Window.partitionBy(*KEY))
-    return (rows.withColumn("_latest", latest)
-            .where((F.col("_latest._epoch") == F.col("_epoch")) & (F.col("_latest._write") == F.col("_write")))
-            .where(~F.col("_marker"))
-            .drop("_marker", "_epoch", "_write", "_latest", "batch_day"))
+    rows = _latest_rows(spark, path, schema, batch_ids)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.where(~F.col("_marker")).drop("_marker", "_seq", "_write", "batch_day")
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Write the current rows of every key (markers included) as a new generation."""
+    rows = _latest_rows(spark, path, schema, None)
+    if rows is None:
+        return
+    gen, _ = generation(spark, path)
+    folder = f"{path}/gen-{gen + 1}-{uuid.uuid4().hex[:8]}"
+    rows.write.partitionBy("batch_day").parquet(folder)
+    spark.createDataFrame([(gen + 1, folder)], GENERATIONS).write.mode("append").parquet(f"{path}/_generations")
