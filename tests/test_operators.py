@@ -100,6 +100,9 @@ def test_jdbc_overwrite_keeps_definition(spark, sf001):
     store.write("top_events", totals)
     back = store.read("TOP_EVENTS").toDF("country_code", "total")
     assert_matches_sql(back, sf001, reports.COUNTRY_TOTALS_SQL)
+    top = store.query("SELECT country_code, total FROM top_events ORDER BY total DESC, country_code "
+                      "FETCH FIRST 10 ROWS ONLY").toDF("country_code", "total")
+    assert_matches_sql(top, sf001, reports.TOP_COUNTRIES_SQL, ordered=True)
     # The NOT NULL rule survived the overwrite.
     bad = spark.createDataFrame([(None, 1)], "country_code string, total long")
     with pytest.raises(Exception):
