@@ -31,13 +31,10 @@ def mention_counts(mentions: DataFrame) -> DataFrame:
 def event_groups(events: DataFrame) -> DataFrame:
     """Event rows grouped by id, month, tone and code, with ``n_rows`` per group.
 
-    The rows are hash-partitioned on the id alone before grouping: that
-    partitioning also satisfies the grouping and the later join with the
-    mention counts on the id, so the events cross the network once instead of
-    twice (events repeat rarely, so a partial aggregate would save little).
+    The partial aggregate runs before the shuffle, so an id repeated in a
+    third of all rows still reaches the reducers as one row per map task.
     """
-    return (events.select(*EVENT_GROUP).repartition("GLOBALEVENTID")
-            .groupBy(*EVENT_GROUP).agg(F.count(F.lit(1)).alias("n_rows")))
+    return events.groupBy(*EVENT_GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def per_event_from_groups(groups: DataFrame, counts: DataFrame) -> DataFrame:
