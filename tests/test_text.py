@@ -88,3 +88,23 @@ def test_extract_articles_takes_latest_good_attempt(spark):
     pages = spark.createDataFrame(rows, "url string, fetched_at timestamp, http_status int, error string, html string")
     got = {r["url"]: (r["has_text"], r["text"]) for r in extract_articles(pages).collect()}
     assert got == {"u1": (True, "new"), "u2": (False, None), "u3": (False, None)}
+
+
+def test_stamps_read_in_utc_whatever_the_session_zone(spark):
+    from tidewire.functions.times import batch_parts, stamp_to_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("20190601000000",), ("201906010000",), ("20190230000000",),
+                                    ("20190601000060",), ("2019060100000x",)], "s string")
+        parts = batch_parts("s")
+        rows = df.select("s", F.unix_timestamp(parts["instant"]).alias("epoch"), parts["hour"].alias("h"),
+                         F.unix_timestamp(stamp_to_timestamp("s")).alias("full")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = {r["s"]: (r["epoch"], r["h"], r["full"]) for r in rows}
+    assert got["20190601000000"] == (1559347200, 0, 1559347200)
+    assert got["201906010000"] == (1559347200, 0, None)
+    assert got["20190230000000"] == (None, None, None)
+    assert got["20190601000060"] == (1559347200, 0, None)
+    assert got["2019060100000x"] == (1559347200, 0, None)

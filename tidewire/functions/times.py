@@ -14,16 +14,43 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def stamp_to_timestamp(stamp: Column | str, digits: int = 14) -> Column:
-    """A ``yyyyMMddHHmmss`` (or, with ``digits=12``, ``yyyyMMddHHmm``) stamp as a timestamp."""
-    pattern = "yyyyMMddHHmmss"[:digits]
+def _digits(col: Column, start: int, length: int) -> Column:
+    return F.substring(col, start, length).try_cast("int")
+
+
+def stamp_parts(stamp: Column | str, digits: int = 14) -> dict[str, Column]:
+    """Year, month, day, hour, minute (and second) of a digit stamp, all null
+    unless the stamp is exactly ``digits`` decimal digits naming a real instant."""
     col = _c(stamp)
-    return F.when(col.rlike(f"^[0-9]{{{digits}}}$"), F.try_to_timestamp(col, F.lit(pattern)))
+    parts = {"year": _digits(col, 1, 4), "month": _digits(col, 5, 2), "day": _digits(col, 7, 2),
+             "hour": _digits(col, 9, 2), "minute": _digits(col, 11, 2)}
+    second = _digits(col, 13, 2) if digits == 14 else F.lit(0)
+    instant = F.try_make_timestamp(parts["year"], parts["month"], parts["day"], parts["hour"],
+                                   parts["minute"], second, F.lit("UTC"))
+    valid = col.rlike(f"^[0-9]{{{digits}}}$") & (second < 60) & instant.isNotNull()
+    out = {name: F.when(valid, value) for name, value in parts.items()}
+    out["second"] = F.when(valid, second)
+    out["instant"] = F.when(valid, instant)
+    return out
+
+
+def stamp_to_timestamp(stamp: Column | str, digits: int = 14) -> Column:
+    """A ``yyyyMMddHHmmss`` (or, with ``digits=12``, ``yyyyMMddHHmm``) UTC stamp as a timestamp.
+
+    Parsed field by field in UTC, so the instant does not depend on the
+    session's time zone.
+    """
+    return stamp_parts(stamp, digits)["instant"]
+
+
+def batch_parts(batch_id: Column | str) -> dict[str, Column]:
+    """Parts of a batch's first 12 characters read as ``yyyyMMddHHmm``; seconds are ignored."""
+    return stamp_parts(F.substring(_c(batch_id), 1, 12), digits=12)
 
 
 def batch_time(batch_id: Column | str) -> Column:
-    """Instant of a batch: its first 12 characters as ``yyyyMMddHHmm``; seconds are ignored."""
-    return stamp_to_timestamp(F.substring(_c(batch_id), 1, 12), digits=12)
+    """Instant of a batch: its first 12 characters as ``yyyyMMddHHmm`` in UTC."""
+    return batch_parts(batch_id)["instant"]
 
 
 def int_date(value: Column | str) -> Column:
