@@ -54,31 +54,37 @@ def archive_kind(name: F.Column) -> F.Column:
     return out
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for name, content in zip(pdf["archive"], pdf["content"]):
-            batch_id = name[:14] if name else None
-            kind = next((k for s, k in KIND_SUFFIXES if name and name.endswith(s)), None)
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    first = zf.infolist()[0]
-                    text = zf.read(first).decode("utf-8", errors="replace")
-            except Exception as err:
-                yield pd.DataFrame([(name, None, batch_id, kind, None, f"{type(err).__name__}: {err}"[:500])],
-                                   columns=UNPACKED.fieldNames())
-                continue
-            lines = text.split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-            if not lines:
-                yield pd.DataFrame([(name, first.filename, batch_id, kind, None, None)],
-                                   columns=UNPACKED.fieldNames())
-            for start in range(0, len(lines), _CHUNK):
-                part = lines[start:start + _CHUNK]
-                yield pd.DataFrame({"archive": name, "member": first.filename, "batch_id": batch_id,
-                                    "kind": kind, "line": part, "error": None},
-                                   columns=UNPACKED.fieldNames())
+def _unpacker():
+    """The per-task unzip step, built as a closure so that it ships to the
+    workers by value and needs no import of this package there."""
+    suffixes = KIND_SUFFIXES
+    columns = UNPACKED.fieldNames()
+    chunk = _CHUNK
+
+    def unpack_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["archive"], pdf["content"]):
+                batch_id = name[:14] if name else None
+                kind = next((k for s, k in suffixes if name and name.endswith(s)), None)
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        first = zf.infolist()[0]
+                        text = zf.read(first).decode("utf-8", errors="replace")
+                except Exception as err:
+                    yield pd.DataFrame([(name, None, batch_id, kind, None, f"{type(err).__name__}: {err}"[:500])],
+                                       columns=columns)
+                    continue
+                lines = text.split("\n")
+                if lines and lines[-1] == "":
+                    lines.pop()
+                lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+                if not lines:
+                    yield pd.DataFrame([(name, first.filename, batch_id, kind, None, None)], columns=columns)
+                for start in range(0, len(lines), chunk):
+                    yield pd.DataFrame({"archive": name, "member": first.filename, "batch_id": batch_id,
+                                        "kind": kind, "line": lines[start:start + chunk], "error": None},
+                                       columns=columns)
+    return unpack_archives
 
 
 def stored_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +101,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     null); an empty member gives one row with a null line.
     """
     spread = archives.repartition(F.xxhash64("archive"))
-    return spread.mapInPandas(_unpack, schema=UNPACKED)
+    return spread.mapInPandas(_unpacker(), schema=UNPACKED)
 
 
 def land(spark: SparkSession, archives: DataFrame, raw: str) -> DataFrame:
@@ -129,39 +135,48 @@ def read_landed(spark: SparkSession, raw: str, kind: str) -> DataFrame:
 FetchBytes = Callable[[str], tuple[bytes | None, str | None]]
 
 
-def http_fetch_bytes(url: str, timeout: float = 60.0, max_bytes: int = 2_000_000_000) -> tuple[bytes | None, str | None]:
-    """Download one archive; returns its bytes or an error."""
-    import urllib.request
+def http_fetch_bytes(timeout: float = 60.0, max_bytes: int = 2_000_000_000) -> FetchBytes:
+    """A downloader of archives over HTTP(S), returning bytes or an error.
 
-    if not url or not url.lower().startswith(("http://", "https://")):
-        return None, "unsupported URL"
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
-        if len(body) > max_bytes:
-            return None, "archive too large"
-        return body, None
-    except Exception as err:
-        return None, f"{type(err).__name__}: {err}"[:500]
+    Built as a closure so that it ships to the workers by value.
+    """
+    def fetch(url: str) -> tuple[bytes | None, str | None]:
+        import urllib.request
+
+        if not url or not url.lower().startswith(("http://", "https://")):
+            return None, "unsupported URL"
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                body = resp.read(max_bytes + 1)
+            if len(body) > max_bytes:
+                return None, "archive too large"
+            return body, None
+        except Exception as err:
+            return None, f"{type(err).__name__}: {err}"[:500]
+    return fetch
 
 
 def _fetch_rows(fetch: FetchBytes):
+    columns = FETCHED.fieldNames()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for url, name in zip(pdf["url"], pdf["file_name"]):
                 content, error = fetch(url)
                 rows.append((url, name, content, error))
-            yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
+            yield pd.DataFrame(rows, columns=columns)
     return run
 
 
-def fetch_archives(selected: DataFrame, store: str, fetch: FetchBytes = http_fetch_bytes) -> None:
+def fetch_archives(selected: DataFrame, store: str, fetch: FetchBytes | None = None) -> None:
     """Download every selected archive once and store ``(url, file_name, content, error)``.
 
     Repeated manifest lines are fetched once; the downloads are spread over
-    tasks by hash of the URL.
+    tasks by hash of the URL.  ``fetch`` (default: HTTP) runs inside tasks and
+    must be self-contained: a closure or a function of an installed module.
     """
+    fetch = fetch or http_fetch_bytes()
     urls = selected.select("url", "file_name").where(F.col("url").isNotNull()).distinct()
     (urls.repartition(F.xxhash64("url")).mapInPandas(_fetch_rows(fetch), schema=FETCHED)
      .write.mode("overwrite").parquet(store))
@@ -177,7 +192,7 @@ def fetched_as_archives(fetched: DataFrame) -> DataFrame:
             .select(F.col("file_name").alias("archive"), "content"))
 
 
-def download(spark: SparkSession, selected: DataFrame, work: str, fetch: FetchBytes = http_fetch_bytes) -> DataFrame:
+def download(spark: SparkSession, selected: DataFrame, work: str, fetch: FetchBytes | None = None) -> DataFrame:
     """Fetch the selected archives, unpack and land them; one report row per archive.
 
     Failed downloads are reported with their error next to the unpacked ones.
