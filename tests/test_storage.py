@@ -138,3 +138,12 @@ def test_manifest_one_or_three_columns(spark, scratch):
     m = read_manifest(spark, f"{scratch}/m.txt")
     got = sorted((r["batch_id"], r["id"]) for r in select_files(m).collect())
     assert got == [("20190102000000", "11"), ("20190103001500", None)]
+
+
+def test_text_batches_with_backslash_escape(spark, scratch):
+    # Made-up text batch in the backslash-escaped convention.
+    _write(f"{scratch}/bs/batch_id=20190601000000/part-0.csv",
+           'SOURCEURL,HashURL,SQLDATE,NewsText\nu1,h1,20190601,"say \\"hi\\", then\nleave"\n')
+    rows = batches.read_batches(spark, f"{scratch}/bs", NEWS, fmt="csv",
+                                csv_options={"escape": "\\", "nullValue": ""}).collect()
+    assert [tuple(r) for r in rows] == [("u1", "h1", 20190601, 'say "hi", then\nleave', "20190601000000")]

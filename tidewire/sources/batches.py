@@ -32,10 +32,10 @@ CSV_OPTIONS = {
 }
 
 
-def _writer(df: DataFrame, fmt: str):
+def _writer(df: DataFrame, fmt: str, csv_options: dict | None = None):
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS).format("csv")
+        writer = writer.options(**{**CSV_OPTIONS, **(csv_options or {})}).format("csv")
     else:
         writer = writer.format(fmt)
     return writer
@@ -45,22 +45,23 @@ def batch_folder(base: str, batch_id: str) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batches(df: DataFrame, base: str, fmt: str = "parquet") -> None:
+def write_batches(df: DataFrame, base: str, fmt: str = "parquet", csv_options: dict | None = None) -> None:
     """Write every batch present in ``df``, replacing only those batches.
 
     Rows are rebalanced on the batch first, so each batch folder gets few
     files, while adaptive execution still splits an oversized batch.
     """
-    (_writer(df.hint("rebalance", "batch_id"), fmt)
+    (_writer(df.hint("rebalance", "batch_id"), fmt, csv_options)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id")
      .save(base))
 
 
-def write_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet",
+                csv_options: dict | None = None) -> None:
     """Replace one batch with ``df`` (which may be empty); other batches stay."""
     rows = df.where(F.col("batch_id") == batch_id).drop("batch_id") if "batch_id" in df.columns else df
-    _writer(rows, fmt).save(batch_folder(base, batch_id))
+    _writer(rows, fmt, csv_options).save(batch_folder(base, batch_id))
 
 
 def append_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet") -> None:
@@ -73,15 +74,17 @@ def append_batch(df: DataFrame, base: str, batch_id: str, fmt: str = "parquet")
 
 
 def read_batches(spark: SparkSession, base: str, schema: T.StructType, fmt: str = "parquet",
-                 batch_ids: list[str] | None = None) -> DataFrame:
+                 batch_ids: list[str] | None = None, csv_options: dict | None = None) -> DataFrame:
     """Read stored batches with a fixed schema; ``batch_id`` stays text.
 
-    A batch filter prunes folders before any file is opened.
+    A batch filter prunes folders before any file is opened.  For text
+    batches written with other conventions (a backslash escape, say),
+    ``csv_options`` overrides the defaults.
     """
     full = with_batch(schema) if "batch_id" not in schema.fieldNames() else schema
     reader = spark.read.schema(full).option("basePath", base)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**{**CSV_OPTIONS, **(csv_options or {})})
     df = reader.format(fmt).load(base)
     if batch_ids is not None:
         df = df.where(F.col("batch_id").isin(list(batch_ids)))
