@@ -131,3 +131,10 @@ def test_validated_mentions_land_typed_clean_rows(spark, sf001, scratch):
     types = dict(clean.dtypes)
     assert types["GLOBALEVENTID"] == "bigint" and types["MentionTimeDate"] == "timestamp"
     assert types["EventTimeDate"] == "timestamp"
+
+
+def test_full_ranking_orders_every_row(spark, sf001):
+    from tidewire.operators.rankings import full_ranking
+    ranked = full_ranking(reports.country_totals(spark, sf001), "total", "country_code").collect()
+    assert_matches_sql(spark.createDataFrame(ranked), sf001,
+                       reports.COUNTRY_TOTALS_SQL + " ORDER BY total DESC, country_code", ordered=True)
