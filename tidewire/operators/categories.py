@@ -19,6 +19,21 @@ def subcategory_list(subcategories: DataFrame) -> DataFrame:
     return subcategories.select("code", "description", "category").orderBy("code")
 
 
+def _year_ranges(month_key, year: str):
+    """A filter implied by "the month key's text starts with ``year``", written as
+    integer ranges so Parquet statistics can skip row groups of other years."""
+    if not (year.isdigit() and not year.startswith("0")):
+        return F.lit(True)
+    y = int(year)
+    cond = F.lit(False)
+    for extra in range(0, 11 - len(year)):
+        low, high = y * 10 ** extra, (y + 1) * 10 ** extra - 1
+        if low > 2 ** 31 - 1:
+            break
+        cond = cond | month_key.between(low, min(high, 2 ** 31 - 1))
+    return cond
+
+
 def category_trend(per_event: DataFrame, categories: DataFrame, year: str = "2019") -> DataFrame:
     """Mentions per category description and month within ``year``.
 
@@ -28,7 +43,7 @@ def category_trend(per_event: DataFrame, categories: DataFrame, year: str = "201
     dimension, broadcast after a size check.
     """
     cats = broadcast_if_small(categories.select(F.col("code").alias("_root"), "description"))
-    rows = per_event.where(F.col("year_month").startswith(year))
+    rows = per_event.where(F.col("year_month").startswith(year) & _year_ranges(F.col("year_month_int"), year))
     joined = rows.join(cats, F.substring(rows["event_code"], 1, 2) == cats["_root"], "inner")
     return (joined.groupBy("description", "year_month")
             .agg(F.sum("total").cast("bigint").alias("total"))
