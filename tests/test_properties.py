@@ -43,7 +43,7 @@ def test_tokenisers_match_their_rules(spark, texts):
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(alphabet="0123456789 -+ab", max_size=22), min_size=20, max_size=60))
+@given(st.lists(st.text(alphabet="0123456789 -+ab\t\x01", max_size=22), min_size=20, max_size=60))
 def test_event_ids_read_as_trimmed_64_bit_integers(spark, ids):
     from tidewire.functions.times import event_id
     got = spark.createDataFrame([(i,) for i in ids], "i string").select("i", event_id("i").alias("v")).collect()

@@ -64,9 +64,12 @@ def event_id(text: Column | str) -> Column:
 
     Surrounding white space is removed; anything but an optionally signed run
     of decimal digits that fits in 64 bits is null, so it matches no event.
+    Spark's own cast does exactly that (it trims white space and rejects
+    decimals, exponents and overflow); ids holding other control characters
+    are refused first, since the cast would trim those too.
     """
-    trimmed = F.regexp_replace(_c(text), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    col = _c(text)
+    return F.when(~col.rlike("[\\x00-\\x08\\x0e-\\x1f]"), col.try_cast("bigint"))
 
 
 def month_label(year_month: Column | str) -> Column:
