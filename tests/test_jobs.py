@@ -61,3 +61,29 @@ def test_batch_run_twice_replaces_outputs_and_adds_a_version(spark, sf001, scrat
     n = duck(sf001, f"SELECT count(*) AS n FROM feed_events WHERE batch_id = '{b}'").n[0]
     assert first["events"] == n
     assert spark.read.parquet(f"{scratch}/enriched/events").count() == n
+
+
+def test_incremental_stats_equal_the_full_job(spark, sf001, scratch):
+    from tidewire.plans import incremental
+    from tidewire.sources.serving import ParquetServingStore
+    from tidewire.sources.tables import read_table
+    events = read_table(spark, sf001, "feed_events")
+    ments = read_table(spark, sf001, "feed_mentions")
+    news = read_table(spark, sf001, "feed_news")
+    newest = news.agg(F.max("batch_id")).first()[0]
+    first_batch = events.agg(F.min("batch_id")).first()[0]
+    store = ParquetServingStore(spark, f"{scratch}/serving")
+    # Backfill everything but one batch, then fold that batch in and run it twice.
+    incremental.update_partials(spark, f"{scratch}/p", events.where(F.col("batch_id") != first_batch),
+                                ments, None)
+    incremental.stats(spark, f"{scratch}/p", events, ments, news, first_batch, store)
+    got = incremental.stats(spark, f"{scratch}/p", events, ments, news, first_batch, store)
+    got = got.where(F.col("serving_table").isin("top_events", "top_channels", "avg_tone_view"))
+    from compare import assert_matches_sql
+    assert_matches_sql(got, sf001, f"SELECT * FROM ({runs.STATS_JOB_SQL}) s "
+                       "WHERE serving_table IN ('top_events', 'top_channels', 'avg_tone_view')")
+    from tidewire.plans.runs import SERVING_PROJECTION_SQL
+    assert_matches_sql(store.read("top_mentions").select(
+        "globaleventid", "total", "year_month", "avg_tone", "event_code", "year_month_int"),
+        sf001, SERVING_PROJECTION_SQL)
+    assert newest

@@ -111,8 +111,13 @@ def refresh_views(store, events: DataFrame) -> None:
     averaged from the events' unrounded tones, which the serving table of
     mention counts no longer holds.
     """
+    refresh_views_from(store, mentions.monthly_tone(events))
+
+
+def refresh_views_from(store, tone: DataFrame) -> None:
+    """Replace the top-words view from the stored word counts and the tone view with ``tone``."""
     store.write("news_to_show_view", words.top_words(store.read("news_to_show")))
-    store.write("avg_tone_view", mentions.monthly_tone(events))
+    store.write("avg_tone_view", tone)
 
 
 def serving_items(store) -> DataFrame:
@@ -179,10 +184,12 @@ def write_feeds(feeds: DataFrame, path: str) -> None:
 
 def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df: DataFrame,
               page_texts: PageSource, out: str, store_path: str,
-              serving_store, retries: int = 1) -> DataFrame:
+              serving_store, retries: int = 1, partials: str | None = None) -> DataFrame:
     """Gather, publish and compute statistics for one batch, in that order.
 
     A failure stops the run at that step; the whole run is retried once.
+    With a ``partials`` folder the statistics are kept incrementally (see
+    ``plans.incremental``) instead of being recomputed from all history.
     Returns one row: the batch, its event, mention, link and text counts and
     the version it was published as.
     """
@@ -196,7 +203,11 @@ def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df
                       for name in ("events", "mentions", "news")}
             new_versions = published.publish(spark, store_path, tables, batch_ids=[batch_id]).collect()
             version = new_versions[0]["version"]
-            stats(spark, events, mentions_df, gathered.news, batch_id, serving_store)
+            if partials:
+                from tidewire.plans import incremental
+                incremental.stats(spark, partials, events, mentions_df, gathered.news, batch_id, serving_store)
+            else:
+                stats(spark, events, mentions_df, gathered.news, batch_id, serving_store)
             return spark.createDataFrame(
                 [(batch_id, gathered.events, gathered.mentions, gathered.links, gathered.texts, version)],
                 "batch_id string, events bigint, mentions bigint, links bigint, texts bigint, version int")

@@ -212,4 +212,5 @@ def batch_run(spark: SparkSession, base: str, batch_id: str | None = None,
     return jobs.run_batch(
         spark, batch_id, read_table(spark, base, "feed_events"), read_table(spark, base, "feed_mentions"),
         pages.stored_page_texts(read_table(spark, base, "fetched_pages")),
-        f"{work}/enriched", f"{work}/published", ParquetServingStore(spark, f"{work}/serving"))
+        f"{work}/enriched", f"{work}/published", ParquetServingStore(spark, f"{work}/serving"),
+        partials=f"{work}/partials")
