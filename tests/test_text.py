@@ -108,3 +108,7 @@ def test_stamps_read_in_utc_whatever_the_session_zone(spark):
     assert got["20190230000000"] == (None, None, None)
     assert got["20190601000060"] == (1559347200, 0, None)
     assert got["2019060100000x"] == (1559347200, 0, None)
+
+
+def test_normalise_text_line_feed_replacement(spark):
+    assert _one(spark, 'a\nb "c"', lambda c: normalise_text(c, line_feed=" ")) == "a b 'c'"

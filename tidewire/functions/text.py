@@ -17,14 +17,18 @@ def url_key(url: Column | str) -> Column:
     return F.md5(F.col(url) if isinstance(url, str) else url)
 
 
-def normalise_text(text: Column | str) -> Column:
-    """Storage form of an article text: line feeds deleted, double quotes made single.
+def normalise_text(text: Column | str, line_feed: str = "") -> Column:
+    """Storage form of an article text: line feeds replaced (deleted by default),
+    double quotes made single.
 
-    ``'end\\nStart'`` becomes ``'endStart'``; carriage returns and other white
-    space are kept.  ``translate`` deletes characters that have no counterpart.
+    ``'end\\nStart'`` becomes ``'endStart'`` by default, which the word counts
+    depend on; carriage returns and other white space are kept.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.translate(col, '"\n', "'")
+    if line_feed == "":
+        # translate deletes characters that have no counterpart.
+        return F.translate(col, '"\n', "'")
+    return F.replace(F.translate(col, '"', "'"), F.lit("\n"), F.lit(line_feed))
 
 
 def feed_tokens(text: Column | str) -> Column:
