@@ -8,7 +8,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from tidewire.functions.text import feed_tokens, kept_feed_tokens, letter_tokens, normalise_text, url_key
