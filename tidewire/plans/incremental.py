@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import words
-from tidewire.plans.jobs import refresh_views_from, serving_items
-from tidewire.plans.serving import check_serving, serving_projection
+from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection
 from tidewire.streaming import jobs as partial_jobs
 from tidewire.streaming.partials import append_partials, generation
 

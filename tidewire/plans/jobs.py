@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators import categories, channels, countries, links, mentions, words
-from tidewire.plans.serving import as_items, check_serving, serving_projection
+from tidewire.plans import incremental
+from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection
 from tidewire.schemas import EVENTS, MENTIONS, NEWS, with_batch
 from tidewire.sources import batches, published
 
@@ -114,37 +115,6 @@ def refresh_views(store, events: DataFrame) -> None:
     refresh_views_from(store, mentions.monthly_tone(events))
 
 
-def refresh_views_from(store, tone: DataFrame) -> None:
-    """Replace the top-words view from the stored word counts and the tone view with ``tone``."""
-    store.write("news_to_show_view", words.top_words(store.read("news_to_show")))
-    store.write("avg_tone_view", tone)
-
-
-def serving_items(store) -> DataFrame:
-    parts = [
-        as_items("top_events", store.read("top_events"), "country_code", "total"),
-        as_items("top_channels", store.read("top_channels"), "mention_source_name", "total"),
-        as_items("news_to_show", store.read("news_to_show"), "word", "count"),
-        as_items("news_to_show_view", store.read("news_to_show_view"), "word", "count"),
-        as_items("avg_tone_view", store.read("avg_tone_view"), "year_month", "tone"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def view_items(store) -> DataFrame:
-    """The derived tables as ``(view, item, value)``."""
-    tone = store.read("avg_tone_view").select(F.lit("avg_tone_view").alias("view"),
-                                              F.col("year_month").alias("item"),
-                                              F.col("tone").cast("double").alias("value"))
-    top = store.read("news_to_show_view").select(F.lit("news_to_show_view").alias("view"),
-                                                 F.col("word").alias("item"),
-                                                 F.col("count").cast("double").alias("value"))
-    return tone.unionByName(top)
-
-
 def _feed(name: str, df: DataFrame, order: list) -> DataFrame:
     # Every feed is a short ranked list (a top-k or a fixed code table), so the
     # position window runs over a few hundred rows at most.
@@ -204,7 +174,6 @@ def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df
             new_versions = published.publish(spark, store_path, tables, batch_ids=[batch_id]).collect()
             version = new_versions[0]["version"]
             if partials:
-                from tidewire.plans import incremental
                 incremental.stats(spark, partials, events, mentions_df, gathered.news, batch_id, serving_store)
             else:
                 stats(spark, events, mentions_df, gathered.news, batch_id, serving_store)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import mentions, validate, words
 from tidewire.plans import jobs, reports
 from tidewire.plans.serving import serving_projection as shape_top_mentions
+from tidewire.plans.serving import view_items
 from tidewire.session import run_dir
 from tidewire.sources import manifest, pages
 from tidewire.sources.serving import ParquetServingStore
@@ -159,7 +160,7 @@ def refresh_derived(spark: SparkSession, base: str, out: str | None = None) -> D
         mentions.mentions_per_event(events, read_table(spark, base, "feed_mentions"))),
         partition_by="year_month")
     jobs.refresh_views(store, events)
-    return jobs.view_items(store)
+    return view_items(store)
 
 
 REFRESH_DERIVED_SQL = f"""
