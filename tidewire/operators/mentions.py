@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.times import event_id
-from tidewire.operators.joins import key_counts, skew_split_join
+from tidewire.operators.joins import collected_hot_keys, key_counts, skew_split_join
+from tidewire.session import checkpoint_dir
 
 EVENT_GROUP = ("GLOBALEVENTID", "MonthYear", "AvgTone", "EventCode")
 
@@ -100,11 +101,15 @@ def event_mentions(events: DataFrame, mentions: DataFrame, hot_min_rows: int = 1
         F.col("batch_id").alias("mention_batch_id"),
         F.col("SentenceID").alias("_sentence"),
     ).where(F.col("GLOBALEVENTID").isNotNull())
-    counts = key_counts(mt, "GLOBALEVENTID")
+    # The per-id counts feed both the hot-key list and the anti-join, so they
+    # are computed once and checkpointed (their size is the number of ids).
+    checkpoint_dir(mentions.sparkSession)
+    counts = key_counts(mt, "GLOBALEVENTID").checkpoint(eager=True)
+    hot = collected_hot_keys(mt, "GLOBALEVENTID", hot_min_rows, counts=counts)
     matched = skew_split_join(
         mt, ev, "GLOBALEVENTID",
         salt_cols=["mention_url", "mention_batch_id", "mention_source", "_sentence"],
-        min_rows=hot_min_rows, counts=counts,
+        min_rows=hot_min_rows, hot=hot,
     ).select("GLOBALEVENTID", "batch_id", "mention_source", "mention_url", "mention_batch_id")
     ids = counts.select("GLOBALEVENTID")
     unmatched = ev.join(ids, "GLOBALEVENTID", "left_anti").select(
