@@ -138,3 +138,13 @@ def test_full_ranking_orders_every_row(spark, sf001):
     ranked = full_ranking(reports.country_totals(spark, sf001), "total", "country_code").collect()
     assert_matches_sql(spark.createDataFrame(ranked), sf001,
                        reports.COUNTRY_TOTALS_SQL + " ORDER BY total DESC, country_code", ordered=True)
+
+
+def test_local_word_summaries_merge_and_floor():
+    import pandas as pd
+    from tidewire.operators.words import _local_summaries
+    batches = [pd.DataFrame({"word": list("aab")}), pd.DataFrame({"word": list("abc")}),
+               pd.DataFrame({"word": list("aad")})]
+    out = list(_local_summaries(candidates=2, consolidate_at=2)(iter(batches)))[0]
+    assert list(zip(out.word, out.local)) == [("a", 5), ("b", 2)]
+    assert set(out["floor"]) == {1}

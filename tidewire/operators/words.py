@@ -38,13 +38,26 @@ def text_without_stopwords(news: DataFrame, stop_words=SPARK_ENGLISH_STOP_WORDS)
                     F.array_join(kept_feed_tokens("NewsText", stop_words), " ").alias("clean_text")))
 
 
-def _local_summaries(candidates: int):
+def _local_summaries(candidates: int, consolidate_at: int = 2_000_000):
+    """The per-task summary step, a closure so it ships to the workers by value.
+
+    Per-batch value counts are kept in a list and folded together only when
+    they grow past ``consolidate_at`` entries, so merging stays proportional
+    to the task's words rather than to batches times vocabulary.
+    """
     def summarise(batches):
-        counts = None
+        parts, size = [], 0
         for pdf in batches:
             vc = pdf["word"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
+            parts.append(vc)
+            size += len(vc)
+            if size > consolidate_at and len(parts) > 1:
+                merged = pd.concat(parts).groupby(level=0).sum()
+                parts, size = [merged], len(merged)
+        if not parts:
+            return
+        counts = pd.concat(parts).groupby(level=0).sum() if len(parts) > 1 else parts[0]
+        if counts.empty:
             return
         counts = counts.sort_values(ascending=False, kind="stable")
         kept = counts.iloc[:candidates]
