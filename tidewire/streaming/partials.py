@@ -22,10 +22,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.operators.joins import broadcast_if_small
+
 KEY = ("batch_id", "source_file")
 _TAGS = [
     T.StructField("_marker", T.BooleanType(), True),
@@ -91,10 +93,12 @@ def _latest_rows(spark: SparkSession, path: str, schema: T.StructType,
     if batch_ids is not None:
         days = sorted({b[:8] for b in batch_ids if b})
         rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
-    latest = F.max(F.struct("_seq", "_write")).over(Window.partitionBy(*KEY))
-    return (rows.withColumn("_latest", latest)
-            .where((F.col("_latest._seq") == F.col("_seq")) & (F.col("_latest._write") == F.col("_write")))
-            .drop("_latest"))
+    # The newest write of each key: a hash aggregate over the keys only (one
+    # row per batch and file), so the partial rows themselves never shuffle
+    # when the key list is small enough to broadcast.  Every write takes its
+    # own nanosecond stamp, so the stamp alone identifies it.
+    latest = rows.groupBy(*KEY).agg(F.max("_seq").alias("_seq"))
+    return rows.join(broadcast_if_small(latest), [*KEY, "_seq"], "left_semi")
 
 
 def current_partials(spark: SparkSession, path: str, schema: T.StructType,
