@@ -13,8 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for the feed's stamps, AQE for runtime
-# coalescing and skew-join splitting.
+# Settings of sessions built here: UTC for displayed times, AQE for runtime
+# coalescing and skew-join splitting (Spark's defaults too).  The jobs do not
+# depend on them: stamps are parsed in UTC explicitly and writes pass their
+# own overwrite mode.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -37,12 +39,6 @@ def build_session(master: str = "local[*]", app: str = "tidewire",
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the jobs depend on."""
-    for key, value in JOB_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
