@@ -87,3 +87,16 @@ def test_incremental_stats_equal_the_full_job(spark, sf001, scratch):
         "globaleventid", "total", "year_month", "avg_tone", "event_code", "year_month_int"),
         sf001, SERVING_PROJECTION_SQL)
     assert newest
+
+
+def test_reports_write_their_serving_tables(spark, sf001, scratch):
+    from compare import assert_matches_sql
+    from tidewire.sources.serving import ParquetServingStore
+    store = ParquetServingStore(spark, scratch)
+    assert_matches_sql(reports.country_totals(spark, sf001, store=store), sf001, reports.COUNTRY_TOTALS_SQL)
+    assert_matches_sql(reports.top_words(spark, sf001, store=store), sf001, reports.TOP_WORDS_SQL)
+    reports.mentions_per_event(spark, sf001, store=store)
+    assert_matches_sql(store.read("top_mentions"), sf001, runs.SERVING_PROJECTION_SQL)
+    reports.top_sources(spark, sf001, store=store)
+    assert store.read("top_channels").count() == 10
+    assert_matches_sql(reports.monthly_tone(spark, sf001, store=store), sf001, reports.MONTHLY_TONE_SQL)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.functions.stopwords import sql_list
+from tidewire.plans.serving import check_serving, serving_projection
+from tidewire.schemas import SERVING_TABLES
 from tidewire.operators import articles, categories, channels, countries, links, mentions, monitoring, words
 from tidewire.sources.tables import read_table
 
@@ -34,9 +36,21 @@ FROM a FULL OUTER JOIN b ON a.c = b.c
 """
 
 
-def country_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Count as actor 1 plus count as actor 2, for countries seen in both roles."""
-    return countries.country_totals(read_table(spark, base, "feed_events"))
+def _served(result: DataFrame, store, table: str, **write_options) -> DataFrame:
+    """Write ``result`` as serving table ``table`` when a store is given, and
+    return what the store now holds; otherwise return ``result`` itself."""
+    if store is None:
+        return result
+    store.write(table, check_serving(table, result) if table in SERVING_TABLES else result, **write_options)
+    return store.read(table)
+
+
+def country_totals(spark: SparkSession, base: str, store=None) -> DataFrame:
+    """Count as actor 1 plus count as actor 2, for countries seen in both roles.
+
+    With a serving ``store`` the result is also written as ``top_events``.
+    """
+    return _served(countries.country_totals(read_table(spark, base, "feed_events")), store, "top_events")
 
 
 COUNTRY_TOTALS_SQL = """
@@ -65,10 +79,17 @@ _MENTION_ID_SQL = ("CASE WHEN regexp_full_match(trim(GLOBALEVENTID, ' \t\n\r'),
                    "THEN try_cast(trim(GLOBALEVENTID, ' \t\n\r') AS BIGINT) END")
 
 
-def mentions_per_event(spark: SparkSession, base: str) -> DataFrame:
-    """Mentions per event group, zero for events without mentions."""
-    return mentions.mentions_per_event(read_table(spark, base, "feed_events"),
-                                       read_table(spark, base, "feed_mentions"))
+def mentions_per_event(spark: SparkSession, base: str, store=None) -> DataFrame:
+    """Mentions per event group, zero for events without mentions.
+
+    With a serving ``store`` the rows are also written, in the serving types,
+    as ``top_mentions`` partitioned by month (the returned rows stay as here).
+    """
+    result = mentions.mentions_per_event(read_table(spark, base, "feed_events"),
+                                         read_table(spark, base, "feed_mentions"))
+    if store is not None:
+        store.write("top_mentions", serving_projection(result), partition_by="year_month")
+    return result
 
 
 MENTIONS_PER_EVENT_SQL = f"""
@@ -109,9 +130,12 @@ ORDER BY total DESC, globaleventid, year_month, avg_tone, event_code LIMIT 10
 """
 
 
-def monthly_tone(spark: SparkSession, base: str) -> DataFrame:
-    """Average event tone per month, each event group once."""
-    return mentions.monthly_tone(read_table(spark, base, "feed_events"))
+def monthly_tone(spark: SparkSession, base: str, store=None) -> DataFrame:
+    """Average event tone per month, each event group once.
+
+    With a serving ``store`` the result is also written as ``avg_tone_view``.
+    """
+    return _served(mentions.monthly_tone(read_table(spark, base, "feed_events")), store, "avg_tone_view")
 
 
 MONTHLY_TONE_SQL = f"""
@@ -134,9 +158,16 @@ FROM feed_mentions GROUP BY MentionSourceName
 """
 
 
-def top_sources(spark: SparkSession, base: str) -> DataFrame:
-    """The ten sources with the most mention rows, ranked."""
-    return channels.top_sources(channels.source_totals(read_table(spark, base, "feed_mentions")))
+def top_sources(spark: SparkSession, base: str, store=None) -> DataFrame:
+    """The ten sources with the most mention rows, ranked.
+
+    With a serving ``store`` the names and totals are also written as
+    ``top_channels``.
+    """
+    ranked = channels.top_sources(channels.source_totals(read_table(spark, base, "feed_mentions")))
+    if store is not None:
+        store.write("top_channels", ranked.select("mention_source_name", "total"))
+    return ranked
 
 
 TOP_SOURCES_SQL = f"""
@@ -196,12 +227,15 @@ GROUP BY c.description, t.year_month
 _FEED_TOKENS_SQL = "unnest(regexp_extract_all(NewsText, '[A-Za-z0-9]+'))"
 
 
-def word_counts(spark: SparkSession, base: str, batch_id: str | None = None) -> DataFrame:
-    """Word counts over all article texts (or one batch's)."""
+def word_counts(spark: SparkSession, base: str, batch_id: str | None = None, store=None) -> DataFrame:
+    """Word counts over all article texts (or one batch's).
+
+    With a serving ``store`` the result is also written as ``news_to_show``.
+    """
     news = read_table(spark, base, "feed_news")
     if batch_id is not None:
         news = news.where(news["batch_id"] == batch_id)
-    return words.word_counts(news)
+    return _served(words.word_counts(news), store, "news_to_show")
 
 
 def word_counts_sql(condition: str = "TRUE") -> str:
@@ -217,9 +251,12 @@ GROUP BY word
 WORD_COUNTS_SQL = word_counts_sql()
 
 
-def top_words(spark: SparkSession, base: str) -> DataFrame:
-    """The 200 most frequent words."""
-    return words.top_words(word_counts(spark, base))
+def top_words(spark: SparkSession, base: str, store=None) -> DataFrame:
+    """The 200 most frequent words.
+
+    With a serving ``store`` the result is also written as ``news_to_show_view``.
+    """
+    return _served(words.top_words(word_counts(spark, base)), store, "news_to_show_view")
 
 
 TOP_WORDS_SQL = f"SELECT * FROM ({WORD_COUNTS_SQL}) t ORDER BY count DESC, word LIMIT 200"
