@@ -146,5 +146,10 @@ def test_local_word_summaries_merge_and_floor():
     batches = [pd.DataFrame({"word": list("aab")}), pd.DataFrame({"word": list("abc")}),
                pd.DataFrame({"word": list("aad")})]
     out = list(_local_summaries(candidates=2, consolidate_at=2)(iter(batches)))[0]
-    assert list(zip(out.word, out.local)) == [("a", 5), ("b", 2)]
-    assert set(out["floor"]) == {1}
+    assert list(zip(out.word, out.local)) == [("a", 5), ("b", 2), (None, 1)]
+
+
+def test_approx_top_words_with_a_tiny_shortlist_stays_exact(spark, sf001):
+    got = words.approx_top_words(read_table(spark, sf001, "feed_news"), candidates=20)
+    assert_matches_sql(got.select("word", F.col("count").cast("bigint").alias("count")), sf001,
+                       reports.TOP_WORDS_SQL)

@@ -61,10 +61,11 @@ def _local_summaries(candidates: int, consolidate_at: int = 2_000_000):
             return
         counts = counts.sort_values(ascending=False, kind="stable")
         kept = counts.iloc[:candidates]
-        # Any word this task did not report occurs here at most `floor` times.
+        # Any word this task did not report occurs here at most `floor` times;
+        # the floor travels as one extra row with no word.
         floor = int(counts.iloc[candidates]) if len(counts) > candidates else 0
-        yield pd.DataFrame({"word": kept.index.astype(str), "local": kept.values.astype("int64"),
-                            "floor": floor})
+        yield pd.DataFrame({"word": list(kept.index.astype(str)) + [None],
+                            "local": list(kept.values.astype("int64")) + [floor]})
     return summarise
 
 
@@ -83,22 +84,26 @@ def approx_top_words(news: DataFrame, k: int = 200, candidates: int = 5_000,
     possible count stays below half the k-th exact count; otherwise the
     words are counted in full.  Either way the counts returned are exact.
     """
-    checkpoint_dir(news.sparkSession)
+    spark = news.sparkSession
+    checkpoint_dir(spark)
     words = _kept_words(news, stop_words)
-    summaries = words.mapInPandas(_local_summaries(candidates),
-                                  schema="word string, local long, floor long").checkpoint(eager=True)
-    merged = summaries.groupBy("word").agg(F.sum("local").alias("_low"))
-    shortlist = merged.orderBy(F.desc("_low"), F.asc("word")).limit(candidates).select("word", "_low")
-    shortlist = shortlist.checkpoint(eager=True)
-    counted = (words.join(F.broadcast(shortlist.select("word")), "word", "left_semi")
+    summaries = words.mapInPandas(_local_summaries(candidates), schema="word string, local long")
+    merged = summaries.groupBy("word").agg(F.sum("local").alias("_low")).checkpoint(eager=True)
+    floors = merged.where(F.col("word").isNull()).agg(F.sum("_low")).first()[0] or 0
+    # At most `candidates` rows come to the driver: the shortlist's size is
+    # fixed by the parameter, not by the data.
+    ranked = (merged.where(F.col("word").isNotNull())
+              .orderBy(F.desc("_low"), F.asc("word")).limit(candidates).collect())
+    cutoff = ranked[-1]["_low"] if len(ranked) >= candidates else 0
+    shortlist = spark.createDataFrame([(r["word"],) for r in ranked], "word string")
+    counted = (words.join(F.broadcast(shortlist), "word", "left_semi")
                .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    top = counted.orderBy(F.desc("count"), F.asc("word")).limit(k).checkpoint(eager=True)
-
-    floors = summaries.agg(F.sum("floor").alias("f")).first()["f"] or 0
-    listed = shortlist.count()
-    cutoff = shortlist.agg(F.min("_low").alias("m")).first()["m"] if listed >= candidates else 0
-    kth = top.agg(F.min("count").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    unlisted_max = floors + (cutoff or 0)
-    if kth["n"] < k and listed >= candidates or (kth["m"] is not None and unlisted_max >= kth["m"] / 2):
+    top_rows = counted.orderBy(F.desc("count"), F.asc("word")).limit(k).collect()
+    kth = top_rows[-1]["count"] if top_rows else None
+    unlisted_max = floors + cutoff
+    complete = not (len(top_rows) < k and len(ranked) >= candidates) and (kth is None or unlisted_max < kth / 2)
+    if complete:
+        top = spark.createDataFrame(top_rows, "word string, count long")
+    else:
         top = top_words(word_counts(news, stop_words), k)
     return top.select("word", F.col("count").cast("double").alias("count"))
