@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.operators.joins import broadcast_if_small
 
 KEY = ("batch_id", "source_file")
 _TAGS = [
@@ -94,11 +93,12 @@ def _latest_rows(spark: SparkSession, path: str, schema: T.StructType,
         days = sorted({b[:8] for b in batch_ids if b})
         rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
     # The newest write of each key: a hash aggregate over the keys only (one
-    # row per batch and file), so the partial rows themselves never shuffle
-    # when the key list is small enough to broadcast.  Every write takes its
-    # own nanosecond stamp, so the stamp alone identifies it.
+    # row per batch and file).  Adaptive execution measures that aggregate
+    # and broadcasts it when it is small, so the partial rows themselves do
+    # not shuffle.  Every write takes its own nanosecond stamp, so the stamp
+    # alone identifies it.
     latest = rows.groupBy(*KEY).agg(F.max("_seq").alias("_seq"))
-    return rows.join(broadcast_if_small(latest), [*KEY, "_seq"], "left_semi")
+    return rows.join(latest, [*KEY, "_seq"], "left_semi")
 
 
 def current_partials(spark: SparkSession, path: str, schema: T.StructType,
