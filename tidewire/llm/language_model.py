@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tidewire.llm.chunks import TABLE_BYTES
 from tidewire.llm.rows import with_computed
-from tidewire.llm.words import find_words, mix, slices
+from tidewire.llm.words import deal, find_words, mix, slices
 from tidewire.session import run_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -148,11 +148,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
 
     def dealt(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        bucket = (key % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(cuts)).tolist():
-            rows = order[cuts[b]:cuts[b + 1]]
+        for b, rows in deal((key % np.uint64(buckets)).astype(np.int64), buckets):
             yield b, key[rows], [c[rows] for c in columns]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,14 +254,10 @@ def with_log_probability(docs: DataFrame, model: Model, text: str = "text", carr
         def find(kind: str, by: np.ndarray, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
             """Columns of a table for some keys, which lie in the buckets of ``by``; 0 where unknown."""
             out = [np.zeros(len(keys)) for _ in columns]
-            bucket = (by % np.uint64(buckets)).astype(np.int16 if buckets < 1 << 15 else np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)).tolist():
+            for b, rows in deal((by % np.uint64(buckets)).astype(np.int64), buckets):
                 table = tables[kind][b]
                 if not len(table["key"]):
                     continue
-                rows = order[cuts[b]:cuts[b + 1]]
                 at = np.minimum(np.searchsorted(table["key"], keys[rows]), len(table["key"]) - 1)
                 hit = table["key"][at] == keys[rows]
                 for values, column in zip(out, columns):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.llm.chunks import ragged_take
-from tidewire.llm.words import find_words, mix, slices, span_hashes
+from tidewire.llm.words import deal, find_words, mix, slices, span_hashes
 
 LEVELS = 5
 BUCKET_BITS = 10
@@ -123,17 +123,32 @@ def repeated_symbols(docs: DataFrame, text: str, window: int, levels: int) -> np
 
 
 def repeated_windows(docs: DataFrame, key: str, text: str, window: int, levels: int = LEVELS) -> DataFrame:
-    """``(key, at)``: packed word positions of windows that also start in a document with a smaller key.
-
-    A key can have several rows.
-    """
+    """``(key, at)``: packed word positions of windows that also start in a document with a smaller key."""
     spark = docs.sparkSession
     seen = spark.sparkContext.broadcast(repeated_symbols(docs, text, window, levels))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def columns(hashes: np.ndarray, keys: np.ndarray, at: np.ndarray) -> list[bytes]:
-        names, many = np.unique(keys, return_counts=True)
-        return [hashes.tobytes(), names.tobytes(), many.astype("<u4").tobytes(), at.astype("<u4").tobytes()]
+    schema = "bucket int, hashes binary, keys binary, many binary, at binary"
+
+    def rows_of(bucket: np.ndarray, hashes: np.ndarray | None, keys: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+        """One row per bucket; keys are stored once for all their entries."""
+        for b, rows in deal(bucket.astype(np.int64), buckets):
+            names, many = np.unique(keys[rows], return_counts=True)
+            rows = rows[np.argsort(keys[rows], kind="stable")]
+            yield (b, b"" if hashes is None else hashes[rows].tobytes(), names.tobytes(), many.astype("<u4").tobytes(), at[rows].astype("<u4").tobytes())
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int32(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=["bucket", "hashes", "keys", "many", "at"])
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row in zip(*batch.columns[1:]):
+                hashes, names, many, at = (np.frombuffer(x.as_buffer(), dtype=t) for x, t in zip(row, ("<u8", "<i8", "<u4", "<u4")))
+                yield hashes, np.repeat(names, many), at
+
+    def home(keys: np.ndarray) -> np.ndarray:
+        return mix(keys.view(np.uint64)) % np.uint64(buckets)
 
     def earlier(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Which entries have a hash that a smaller key has too."""
@@ -149,19 +164,9 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, levels:
 
         def packed(found: list[tuple]) -> pa.RecordBatch:
             hashes, keys, at = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((at, keys))
-            hashes, keys, at = hashes[order], keys[order], at[order]
             known = earlier(hashes, keys)
-            out = [(int(hashes[0] % np.uint64(buckets)), *columns(hashes[:0], keys[known], at[known]))]
-            hashes, keys, at = hashes[~known], keys[~known], at[~known]
-            bucket = hashes % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)).tolist():
-                rows = order[cuts[b]:cuts[b + 1]]
-                out.append((b, *columns(hashes[rows], keys[rows], at[rows])))
-            types = [pa.int32(), *[pa.binary()] * 4]
-            return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*out), types)], names=["bucket", "hashes", "keys", "many", "at"])
+            return table([*rows_of(home(keys[known]), None, keys[known], at[known]),
+                          *rows_of(hashes[~known] % np.uint64(buckets), hashes[~known], keys[~known], at[~known])])
 
         found, size = [], 0
         for batch in batches:
@@ -186,30 +191,34 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, levels:
             yield packed(found)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in batches:
-            for _, *row in zip(*batch.columns):
-                hashes, names, many, at = (np.frombuffer(x.as_buffer(), dtype=t) for x, t in zip(row, ("<u8", "<i8", "<u4", "<u4")))
-                found.append((hashes, np.repeat(names, many), at))
+        asked, sure = [], []
+        for hashes, keys, at in entries(batches):
+            (asked if len(hashes) else sure).append((hashes, keys, at))
+        if asked:
+            hashes, keys, at = (np.concatenate(x) for x in zip(*asked))
+            again = earlier(hashes, keys)
+            sure.append((hashes[:0], keys[again], at[again]))
+        if sure:
+            _, keys, at = (np.concatenate(x) for x in zip(*sure))
+            if len(keys):
+                yield table(list(rows_of(home(keys), None, keys, at)))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(entries(batches))
         if not found:
             return
-        known = [len(h) == 0 for h, _, _ in found]
-        sure = [(k, at) for (_, k, at), x in zip(found, known) if x]
-        asked = [np.concatenate(x) for x in zip(*(f for f, x in zip(found, known) if not x))]
-        if asked:
-            again = earlier(*asked[:2])
-            sure.append((asked[1][again], asked[2][again]))
-        keys, at = (np.concatenate(x) for x in zip(*sure))
-        order = np.argsort(keys, kind="stable")
-        names, cuts = np.unique(keys[order], return_index=True)
-        at = at[order]
+        _, keys, at = (np.concatenate(x) for x in zip(*found))
+        at = at[np.argsort(keys, kind="stable")]
+        names, many = np.unique(keys, return_counts=True)
+        ends = np.append(0, np.cumsum(many))
         for i in range(0, len(names), 10_000):
-            ends = np.append(cuts, len(at))[i:i + 10_001]
-            yield pa.RecordBatch.from_arrays([pa.array(names[i:i + 10_000]), pa.array([at[a:b].tobytes() for a, b in zip(ends, ends[1:])], type=pa.binary())],
-                                             names=["key", "at"])
+            to = min(i + 10_000, len(names))
+            spans = pa.array([at[a:b].tobytes() for a, b in zip(ends[i:to], ends[i + 1:to + 1])], type=pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(names[i:to]), spans], names=["key", "at"])
 
-    compared = docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(compare, "bucket int, hashes binary, keys binary, many binary, at binary")
-    return compared.repartition(buckets, "bucket").mapInArrow(resolve, "key long, at binary")
+    compared = docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(compare, schema)
+    resolved = compared.repartition(buckets, "bucket").mapInArrow(resolve, schema)
+    return resolved.repartition(buckets, "bucket").mapInArrow(gather, "key long, at binary")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50,
@@ -220,11 +229,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     lies in a window of ``window`` words that also starts in a document with a
     smaller key; windows are judged on the texts as they came.  The words kept
     are joined by single spaces; unless ``tidy``, texts that lose no word stay
-    as they came.  A null text becomes empty.  Rows without a key are left out.
+    as they came.  A null text becomes empty.  Rows without a key are left out;
+    rows that share a key should share their text too.
     """
     docs = docs.where(F.col(key).isNotNull())
     kept = [c for c in (docs.columns if carry is None else carry) if c not in (text, "n_words", "n_removed")]
-    found = repeated_windows(docs, key, text, window).groupBy("key").agg(F.collect_list("at").alias("_at")).withColumnRenamed("key", "_key")
+    found = repeated_windows(docs, key, text, window).toDF("_key", "_at")
     joined = docs.select(*dict.fromkeys([*kept, text, key])).join(found, F.col(key) == F.col("_key"), "left")
     schema = T.StructType([docs.schema[c] for c in kept] + [
         T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
@@ -234,9 +244,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             for part in slices(batch, text):
                 words = find_words(part.column(part.schema.get_field_index(text)))
                 edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
-                for row, lists in enumerate(part.column(part.schema.get_field_index("_at"))):
-                    for at in lists.values or ():
+                for row, at in enumerate(part.column(part.schema.get_field_index("_at"))):
+                    if at.is_valid:
                         begin = np.frombuffer(at.as_buffer(), dtype="<u4") + words.first[row]
+                        begin = begin[begin + window <= words.first[row + 1]]
                         edges[begin] += 1
                         edges[begin + window] -= 1
                 stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)

@@ -136,6 +136,14 @@ def find_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> Texts:
     return Texts(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def deal(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that has rows, with their indexes in order."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        yield b, order[cuts[b]:cuts[b + 1]]
+
+
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows holding about ``size`` bytes of text, one row at least."""
     column = batch.column(batch.schema.get_field_index(text))
