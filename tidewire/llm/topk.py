@@ -44,7 +44,7 @@ class Block:
     def __init__(self, rows: list):
         self.ids = np.array([r.id for r in rows], dtype=np.int64)
         self.sizes = np.array([len(r.v) for r in rows])
-        self.by_size = {int(n): np.array([r.v for r in rows if len(r.v) == n]).reshape(-1, n) for n in np.unique(self.sizes)}
+        self.by_size = {int(n): np.array([r.v for r in rows if len(r.v) == n], dtype=float) for n in np.unique(self.sizes)}
         self.low = np.full(len(rows), -np.inf)
         self.width = np.ones(len(rows))
         self.above = np.zeros(len(rows), dtype=np.int64)
