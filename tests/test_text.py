@@ -112,3 +112,14 @@ def test_stamps_read_in_utc_whatever_the_session_zone(spark):
 
 def test_normalise_text_line_feed_replacement(spark):
     assert _one(spark, 'a\nb "c"', lambda c: normalise_text(c, line_feed=" ")) == "a b 'c'"
+
+
+def test_story_text_keeps_raw_signs_and_skips_commented_scripts(spark):
+    # Made-up pages with markup that is easy to misread.
+    pages = {
+        "<body><p>five < six and seven</p></body>": "five < six and seven",
+        "<body><!-- <script> --><p>story</p><script>x('<!--')</script> end</body>": "story end",
+        '<body><a title="a > b">link</a> text</body>': "link text",
+    }
+    df = spark.createDataFrame([(k,) for k in pages], "html string").select("html", story_text("html").alias("text"))
+    assert {r.html: r.text for r in df.collect()} == pages

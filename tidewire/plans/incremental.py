@@ -5,62 +5,66 @@ Recomputing country, source and mention statistics from the raw history every
 batch is folded once into per-batch partial counts (the store the streaming
 jobs use, keyed on the batch), and the serving tables are derived from the
 partials, which are far smaller than the raw rows.  Re-running a batch
-replaces its partials; the first run backfills every batch present.
+replaces its partials; batches whose run was skipped are folded by the next.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import words
 from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection
+from tidewire.session import checkpoint_dir
 from tidewire.streaming import jobs as partial_jobs
-from tidewire.streaming.partials import append_partials, generation
+from tidewire.streaming.partials import append_partials
 
 # Partials of a batch computed from whole tables share this file key, so a
 # rerun of the batch supersedes them.
 BATCH_KEY = "batch"
+FOLDED = "batch_id string"
 
 
-def _keyed(df: DataFrame, batch_ids: list[str] | None) -> DataFrame:
-    rows = df if batch_ids is None else df.where(F.col("batch_id").isin(list(batch_ids)))
-    return rows.withColumn("source_file", F.lit(BATCH_KEY))
-
-
-def has_partials(spark: SparkSession, state: str) -> bool:
-    """True once any partial has been written below ``state``."""
-    _, folder = generation(spark, f"{state}/country")
+def unfolded(spark: SparkSession, state: str, tables: list[DataFrame], batch_id: str) -> DataFrame:
+    """``batch_id`` and every other batch of ``tables`` that no finished run has folded."""
+    seen = reduce(DataFrame.unionByName, [t.select("batch_id") for t in tables]).distinct()
     try:
-        spark.read.parquet(folder).limit(1).count()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return False
-        raise
+        done = spark.read.schema(FOLDED).parquet(f"{state}/_folded").where(F.col("batch_id") != batch_id)
+        seen = seen.join(done.distinct(), "batch_id", "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return seen.checkpoint(eager=True)
 
 
-def update_partials(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame,
-                    batch_ids: list[str] | None) -> None:
-    """Fold the given batches (every batch when None) into the partial counts."""
-    ev = _keyed(events, batch_ids)
-    mt = _keyed(mentions_df, batch_ids)
+def update_partials(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame, batch_id: str) -> None:
+    """Fold all batches that are still missing, and ``batch_id`` again, into the partial counts.
+
+    The batches are listed as folded only after all four stores are written, so
+    a run that fails midway is made up for by the next.
+    """
+    checkpoint_dir(spark)
+    missing = unfolded(spark, state, [events, mentions_df], batch_id)
+    ev, mt = (t.join(missing, "batch_id", "left_semi").withColumn("source_file", F.lit(BATCH_KEY)) for t in (events, mentions_df))
     append_partials(partial_jobs.country_partials(ev), f"{state}/country", 0, ev)
     append_partials(partial_jobs.event_group_partials(ev), f"{state}/event_groups", 0, ev)
     append_partials(partial_jobs.source_partials(mt), f"{state}/source", 0, mt)
     append_partials(partial_jobs.mention_count_partials(mt), f"{state}/mention_counts", 0, mt)
+    missing.write.mode("append").parquet(f"{state}/_folded")
 
 
 def stats(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame,
           news: DataFrame, batch_id: str, store) -> DataFrame:
     """The statistics job, fed by partial counts instead of raw history.
 
-    Folds batch ``batch_id`` (or, on the first run, every batch) into the
+    Folds batch ``batch_id`` and every batch that no run has folded into the
     partials, then writes the same serving tables and derived views as
     ``jobs.stats`` and returns them as ``(serving_table, item, value)``.
     """
-    update_partials(spark, state, events, mentions_df,
-                    [batch_id] if has_partials(spark, state) else None)
+    update_partials(spark, state, events, mentions_df, batch_id)
     current = partial_jobs.stats_from_partials(spark, state)
     store.write("top_events", check_serving("top_events", current.where(F.col("stat") == "country")
                 .select(F.col("item").alias("country_code"), F.col("value").alias("total"))))

@@ -157,22 +157,23 @@ def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df
               serving_store, retries: int = 1, partials: str | None = None) -> DataFrame:
     """Gather, publish and compute statistics for one batch, in that order.
 
-    A failure stops the run at that step; the whole run is retried once.
+    A failure stops the run at that step; it is retried once from there, so a
+    batch is published once.
     With a ``partials`` folder the statistics are kept incrementally (see
     ``plans.incremental``) instead of being recomputed from all history.
     Returns one row: the batch, its event, mention, link and text counts and
     the version it was published as.
     """
-    attempt = 0
+    attempt, gathered, version = 0, None, None
     while True:
         try:
-            gathered = gather(spark, events, mentions_df, page_texts, batch_id, out)
-            schemas = enriched_schemas()
-            paths = enriched_paths(out)
-            tables = {name: batches.read_batches(spark, paths[name], schemas[name], batch_ids=[batch_id])
-                      for name in ("events", "mentions", "news")}
-            new_versions = published.publish(spark, store_path, tables, batch_ids=[batch_id]).collect()
-            version = new_versions[0]["version"]
+            gathered = gathered or gather(spark, events, mentions_df, page_texts, batch_id, out)
+            if version is None:
+                schemas = enriched_schemas()
+                paths = enriched_paths(out)
+                tables = {name: batches.read_batches(spark, paths[name], schemas[name], batch_ids=[batch_id])
+                          for name in ("events", "mentions", "news")}
+                version = published.publish(spark, store_path, tables, batch_ids=[batch_id]).collect()[0]["version"]
             if partials:
                 incremental.stats(spark, partials, events, mentions_df, gathered.news, batch_id, serving_store)
             else:

@@ -33,7 +33,7 @@ def top_mentions_rows(per_event: DataFrame) -> DataFrame:
     )
 
 
-_TEXT_LIMITS = {"varchar(3)": 3, "varchar(6)": 6, "varchar(32)": 32, "varchar(255)": 255}
+_TEXT_LIMITS = {"varchar(3)": 3, "varchar(6)": 6, "varchar(32)": 32}
 
 
 def check_serving(table: str, df: DataFrame) -> DataFrame:

@@ -131,11 +131,11 @@ SERVING_TABLES = {
         ("total", "bigint", False),
     ],
     "top_channels": [
-        ("mention_source_name", "varchar(255)", True),
+        ("mention_source_name", "text", True),
         ("total", "bigint", True),
     ],
     "news_to_show": [
-        ("word", "varchar(255)", True),
+        ("word", "text", True),
         ("count", "bigint", True),
     ],
     "top_mentions": [

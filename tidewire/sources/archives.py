@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidewire.schemas import FEED_SCHEMAS, with_batch
 from tidewire.session import checkpoint_dir
+from tidewire.sources.pages import spread_urls
 
 UNPACKED = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -71,7 +72,7 @@ def _unpacker():
                         first = zf.infolist()[0]
                         text = zf.read(first).decode("utf-8", errors="replace")
                 except Exception as err:
-                    yield pd.DataFrame([(name, None, batch_id, kind, None, f"{type(err).__name__}: {err}"[:500])],
+                    yield pd.DataFrame([(name, None, batch_id, kind, None, f"{type(err).__name__}: {err}")],
                                        columns=columns)
                     continue
                 lines = text.split("\n")
@@ -132,6 +133,8 @@ def read_landed(spark: SparkSession, raw: str, kind: str) -> DataFrame:
             .csv(f"{raw.rstrip('/')}/kind={kind}"))
 
 
+ARCHIVES_PER_TASK = 200
+
 FetchBytes = Callable[[str], tuple[bytes | None, str | None]]
 
 
@@ -152,7 +155,7 @@ def http_fetch_bytes(timeout: float = 60.0, max_bytes: int = 2_000_000_000) -> F
                 return None, "archive too large"
             return body, None
         except Exception as err:
-            return None, f"{type(err).__name__}: {err}"[:500]
+            return None, f"{type(err).__name__}: {err}"
     return fetch
 
 
@@ -161,24 +164,21 @@ def _fetch_rows(fetch: FetchBytes):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for url, name in zip(pdf["url"], pdf["file_name"]):
-                content, error = fetch(url)
-                rows.append((url, name, content, error))
-            yield pd.DataFrame(rows, columns=columns)
+                yield pd.DataFrame([(url, name, *fetch(url))], columns=columns)
     return run
 
 
 def fetch_archives(selected: DataFrame, store: str, fetch: FetchBytes | None = None) -> None:
     """Download every selected archive once and store ``(url, file_name, content, error)``.
 
-    Repeated manifest lines are fetched once; the downloads are spread over
-    tasks by hash of the URL.  ``fetch`` (default: HTTP) runs inside tasks and
+    Repeated manifest lines are fetched once; the downloads are spread by hash
+    of the URL over as many tasks as their number asks for.  ``fetch`` (default: HTTP) runs inside tasks and
     must be self-contained: a closure or a function of an installed module.
     """
     fetch = fetch or http_fetch_bytes()
     urls = selected.select("url", "file_name").where(F.col("url").isNotNull()).distinct()
-    (urls.repartition(F.xxhash64("url")).mapInPandas(_fetch_rows(fetch), schema=FETCHED)
+    (spread_urls(urls, ARCHIVES_PER_TASK).mapInPandas(_fetch_rows(fetch), schema=FETCHED)
      .write.mode("overwrite").parquet(store))
 
 
