@@ -43,6 +43,12 @@ def _norm(value):
     return (1, value)
 
 
+def _alike(a: tuple, b: tuple) -> bool:
+    """Equal rows; doubles on either side of a rounding boundary are equal too."""
+    return all(x == y or (isinstance(x[1], float) and isinstance(y[1], float) and abs(x[1] - y[1]) < 1.5e-6)
+               for x, y in zip(a, b))
+
+
 def rows_of(frame: pd.DataFrame, columns) -> list:
     out = []
     for rec in frame[list(columns)].itertuples(index=False, name=None):
@@ -60,7 +66,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
         e = [tuple(_norm(v) for v in r) for r in expected.itertuples(index=False, name=None)]
     else:
         a, e = rows_of(actual, cols), rows_of(expected, cols)
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
+    diffs = [(x, y) for x, y in zip(a, e) if not _alike(x, y)]
     assert not diffs, diffs[:5]
 
 

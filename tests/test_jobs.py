@@ -6,8 +6,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from compare import duck
-from tidewire.plans import reports, runs
+from compare import assert_matches_sql, duck
+from tidewire.plans import jobs, reports, runs
+from tidewire.sources.serving import ParquetServingStore
+from tidewire.sources.tables import read_table
 
 
 def test_dashboard_feeds_are_the_reports_as_json(spark, sf001, scratch):
@@ -90,8 +92,6 @@ def test_incremental_stats_equal_the_full_job(spark, sf001, scratch):
 
 
 def test_reports_write_their_serving_tables(spark, sf001, scratch):
-    from compare import assert_matches_sql
-    from tidewire.sources.serving import ParquetServingStore
     store = ParquetServingStore(spark, scratch)
     assert_matches_sql(reports.country_totals(spark, sf001, store=store), sf001, reports.COUNTRY_TOTALS_SQL)
     assert_matches_sql(reports.top_words(spark, sf001, store=store), sf001, reports.TOP_WORDS_SQL)
@@ -100,3 +100,34 @@ def test_reports_write_their_serving_tables(spark, sf001, scratch):
     reports.top_sources(spark, sf001, store=store)
     assert store.read("top_channels").count() == 10
     assert_matches_sql(reports.monthly_tone(spark, sf001, store=store), sf001, reports.MONTHLY_TONE_SQL)
+
+
+def test_stored_feeds_equal_the_dashboard_feeds(spark, sf001, scratch):
+    news = read_table(spark, sf001, "feed_news")
+    newest = news.agg(F.max("batch_id")).first()[0]
+    got = runs.serving_feeds_from_store(spark, sf001, out=scratch)
+    want = jobs.dashboard_feeds(*(read_table(spark, sf001, t) for t in ("feed_events", "feed_mentions")),
+                                news.where(F.col("batch_id") == newest),
+                                *(read_table(spark, sf001, t) for t in ("event_categories", "event_subcategories")))
+
+    def records(df):
+        found = {(r.feed, r.position): json.loads(r.record) for r in df.collect()}
+        return {k: {c: round(v, 6) if isinstance(v, float) else v for c, v in rec.items()} for k, rec in found.items()}
+
+    assert records(got) == records(want)
+
+
+def test_empty_feeds_are_written_as_empty_arrays(spark, scratch):
+    jobs.write_feeds(spark.createDataFrame([("tone", 1, "{}")], "feed string, position int, record string"), scratch)
+    assert {r.feed: r.value for r in spark.read.text(scratch).collect()} == {f: "[{}]" if f == "tone" else "[]" for f in jobs.FEEDS}
+
+
+def test_backfill_makes_up_for_every_missed_batch_once(spark, sf0001, scratch):
+    events, mentions, news = (read_table(spark, sf0001, t) for t in ("feed_events", "feed_mentions", "feed_news"))
+    first = runs.batch_backfill(spark, sf0001, f"{scratch}/published", out=f"{scratch}/work").collect()
+    counts = {r.batch_id: r["count"] for r in events.groupBy("batch_id").count().collect()}
+    assert {r.batch_id: r.events for r in first} == counts
+    assert sorted((r.batch_id, r.version) for r in first) == list(zip(sorted(counts), range(1, len(counts) + 1)))
+    assert runs.batch_backfill(spark, sf0001, f"{scratch}/published", out=f"{scratch}/work").isEmpty()
+    store = ParquetServingStore(spark, f"{scratch}/work/serving")
+    assert_matches_sql(store.read("top_events"), sf0001, reports.COUNTRY_TOTALS_SQL)

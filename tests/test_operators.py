@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, duck
 from tidewire.operators import joins, links, mentions, words
+from tidewire.operators.rankings import with_positions
 from tidewire.plans import reports
 from tidewire.plans.serving import NotNullViolation, serving_projection
 from tidewire.sources.serving import JdbcServingStore, ParquetServingStore
@@ -140,16 +141,23 @@ def test_full_ranking_orders_every_row(spark, sf001):
                        reports.COUNTRY_TOTALS_SQL + " ORDER BY total DESC, country_code", ordered=True)
 
 
-def test_local_word_summaries_merge_and_floor():
-    import pandas as pd
-    from tidewire.operators.words import _local_summaries
-    batches = [pd.DataFrame({"word": list("aab")}), pd.DataFrame({"word": list("abc")}),
-               pd.DataFrame({"word": list("aad")})]
-    out = list(_local_summaries(candidates=2, consolidate_at=2)(iter(batches)))[0]
-    assert list(zip(out.word, out.local)) == [("a", 5), ("b", 2), (None, 1)]
+def test_approx_top_words_stays_in_the_jvm(spark, sf001):
+    plan = words.approx_top_words(read_table(spark, sf001, "feed_news"))._jdf.queryExecution().toString()
+    assert "approx_top_k" in plan and "InPandas" not in plan and "Python" not in plan
 
 
-def test_approx_top_words_with_a_tiny_shortlist_stays_exact(spark, sf001):
-    got = words.approx_top_words(read_table(spark, sf001, "feed_news"), candidates=20)
-    assert_matches_sql(got.select("word", F.col("count").cast("bigint").alias("count")), sf001,
-                       reports.TOP_WORDS_SQL)
+def test_positions_have_no_gaps_over_many_tasks(spark):
+    rows = spark.range(0, 5000, 1, 16).select((F.col("id") % 3).alias("kind"), (F.col("id") % 50).alias("n"), "id")
+    got = with_positions(rows, "kind", [F.desc("n"), F.asc("id")]).collect()
+    for kind in range(3):
+        mine = sorted((r for r in got if r.kind == kind), key=lambda r: (-r.n, r.id))
+        assert [r.position for r in mine] == list(range(1, len(mine) + 1))
+
+
+def test_landed_mentions_hold_typed_values(spark, sf001, scratch):
+    from tidewire.plans import runs
+    runs.validate_mentions(spark, sf001, out=scratch)
+    landed = spark.read.parquet(f"{scratch}/outcome=clean")
+    types = dict(landed.dtypes)
+    assert [types[c] for c in ("GLOBALEVENTID", "EventTimeDate", "MentionTimeDate")] == ["bigint", "timestamp", "timestamp"]
+    assert landed.where("raw_GLOBALEVENTID is not null").isEmpty()

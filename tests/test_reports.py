@@ -38,6 +38,10 @@ CASES = [
     ("fetch_outcomes", reports.fetch_outcomes, reports.FETCH_OUTCOMES_SQL),
     ("mention_delays", reports.mention_delays, reports.MENTION_DELAYS_SQL),
     ("country_monthly_tone", reports.country_monthly_tone, reports.COUNTRY_MONTHLY_TONE_SQL),
+    ("full_rankings", reports.full_rankings, reports.FULL_RANKINGS_SQL),
+    ("theme_trends", reports.theme_trends, reports.THEME_TRENDS_SQL),
+    ("category_words", reports.category_words, reports.CATEGORY_WORDS_SQL),
+    ("serving_query", runs.serving_query, runs.SERVING_QUERY_SQL),
     ("manifest_select", runs.manifest_select, runs.MANIFEST_SELECT_SQL),
     ("latest_batch", runs.latest_batch, runs.LATEST_BATCH_SQL),
     ("validate_events", runs.validate_events, runs.VALIDATE_EVENTS_SQL),

@@ -147,3 +147,9 @@ def test_text_batches_with_backslash_escape(spark, scratch):
     rows = batches.read_batches(spark, f"{scratch}/bs", NEWS, fmt="csv",
                                 csv_options={"escape": "\\", "nullValue": ""}).collect()
     assert [tuple(r) for r in rows] == [("u1", "h1", 20190601, 'say "hi", then\nleave', "20190601000000")]
+
+
+def test_texts_like_the_null_mark_survive_text_batches(spark, scratch):
+    rows = [("\\N", None, 20190601, "\\\\N", "20190601000000"), ("u", "N", 20190601, "\\N\n", "20190601000000")]
+    batches.write_batches(spark.createDataFrame(rows, with_batch(NEWS)), scratch, fmt="csv")
+    assert sorted(map(tuple, batches.read_batches(spark, scratch, NEWS, fmt="csv").collect()), key=repr) == sorted(rows, key=repr)

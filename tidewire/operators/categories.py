@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.text import kept_feed_tokens
 from tidewire.functions.times import month_label
 from tidewire.operators.joins import broadcast_if_small
 
@@ -34,6 +35,33 @@ def _year_ranges(month_key, year: str):
     return cond
 
 
+def category_words(events: DataFrame, news: DataFrame, categories: DataFrame) -> DataFrame:
+    """How much more often a category's articles hold a word than all articles do.
+
+    An article is a URL with a stored text; it belongs to the categories of all
+    events that cite it, and articles without one are left out.  ``share`` is
+    the part of the category's articles that hold the word, ``lift`` that share
+    over the same share of all articles.
+    """
+    cats = broadcast_if_small(categories.select("code", "description").distinct())
+    texts = news.where(F.col("NewsText").isNotNull()).select("SOURCEURL", "NewsText")
+    # At most one entry per category, so an article's list stays short.
+    articles = (events.select("SOURCEURL", F.substring("EventCode", 1, 2).alias("code")).distinct()
+                .join(cats.select("code"), "code", "left_semi")
+                .join(texts.select("SOURCEURL"), "SOURCEURL", "left_semi")
+                .groupBy("SOURCEURL").agg(F.collect_set("code").alias("codes")))
+    words = texts.select("SOURCEURL", F.explode(F.array_distinct(kept_feed_tokens("NewsText"))).alias("word")).distinct()
+    # "all" stands for all articles, so both counts come from one aggregate.
+    every = F.explode(F.concat(F.array(F.lit("all")), "codes")).alias("code")
+    sizes = articles.select(every).groupBy("code").agg(F.count(F.lit(1)).alias("_size"))
+    held = (words.join(articles, "SOURCEURL").select("word", every)
+            .groupBy("word", "code").agg(F.count(F.lit(1)).alias("articles"))
+            .join(sizes, "code").select("word", "code", "articles", (F.col("articles") / F.col("_size")).alias("share")))
+    overall = held.where(F.col("code") == "all").select("word", F.col("share").alias("_overall"))
+    return (held.join(cats, "code").join(overall, "word")
+            .select("code", "description", "word", "articles", "share", (F.col("share") / F.col("_overall")).alias("lift")))
+
+
 def category_trend(per_event: DataFrame, categories: DataFrame, year: str = "2019") -> DataFrame:
     """Mentions per category description and month within ``year``.
 

@@ -38,14 +38,14 @@ def event_groups(events: DataFrame) -> DataFrame:
     return events.groupBy(*EVENT_GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def per_event_from_groups(groups: DataFrame, counts: DataFrame) -> DataFrame:
-    """Join event groups to mention counts: ``total = n_mentions * n_rows``.
+def per_event_from_groups(groups: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Join event groups to mention counts (unless they hold them): ``total = n_mentions * n_rows``.
 
     So a repeated event row doubles its total and an event with no mention
     gets 0.  Both inputs hold at most one row per group or id, so the join
     carries no skew however hot an event is.
     """
-    joined = groups.join(counts, "GLOBALEVENTID", "left")
+    joined = groups if counts is None else groups.join(counts, "GLOBALEVENTID", "left")
     return joined.select(
         F.col("GLOBALEVENTID").alias("globaleventid"),
         (F.coalesce(F.col("n_mentions"), F.lit(0)) * F.col("n_rows")).cast("bigint").alias("total"),
@@ -66,6 +66,11 @@ def mentions_per_event(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return mentions_per_event_from_counts(events, mention_counts(mentions))
 
 
+def without_mentions(events: DataFrame) -> DataFrame:
+    """Event rows in the form of ``mentions_per_event``, before any mention is counted."""
+    return per_event_from_groups(events.select(*EVENT_GROUP, F.lit(1).alias("n_rows"), F.lit(0).alias("n_mentions")))
+
+
 def top_mentioned_events(per_event: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-mentioned events; ties by id, then month, tone and code."""
     ranked = per_event.orderBy(F.desc("total"), F.asc("globaleventid"), F.asc("year_month"),

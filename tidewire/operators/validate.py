@@ -30,35 +30,32 @@ def clean_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
+# Typed columns of a mention; their text is kept only where a row is quarantined.
+_TYPED = {"GLOBALEVENTID": event_id, "EventTimeDate": stamp_to_timestamp, "MentionTimeDate": stamp_to_timestamp}
+
+
 def mention_reason(mentions: DataFrame) -> DataFrame:
     """Mention rows with typed id and times and ``reason``: ``bad_id``, ``bad_time`` or null.
 
     An id that reads as an integer is kept even when it is ``-1`` or names an
-    unknown event; only unreadable ids are quarantined.
+    unknown event; only unreadable ids are quarantined.  Quarantined rows keep
+    the texts of the typed columns in ``raw_<column>``.
     """
-    typed = mentions.select(
-        "*",
-        event_id("GLOBALEVENTID").alias("_id"),
-        stamp_to_timestamp("EventTimeDate").alias("_event_time"),
-        stamp_to_timestamp("MentionTimeDate").alias("_mention_time"),
-    )
-    reason = (F.when(F.col("_id").isNull(), F.lit("bad_id"))
-              .when(F.col("_mention_time").isNull(), F.lit("bad_time")))
-    return typed.withColumn("reason", reason)
+    reason = (F.when(event_id("GLOBALEVENTID").isNull(), F.lit("bad_id"))
+              .when(stamp_to_timestamp("MentionTimeDate").isNull(), F.lit("bad_time")))
+    checked = mentions.withColumn("reason", reason)
+    return checked.select(*[_TYPED[c](c).alias(c) if c in _TYPED else c for c in checked.columns],
+                          *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(f"raw_{c}") for c in _TYPED])
 
 
 def quarantined_mentions(checked: DataFrame) -> DataFrame:
     return (checked.where(F.col("reason").isNotNull())
-            .select("GLOBALEVENTID", "MentionIdentifier", "batch_id", "reason"))
+            .select(F.col("raw_GLOBALEVENTID").alias("GLOBALEVENTID"), "MentionIdentifier", "batch_id", "reason"))
 
 
 def clean_mentions(checked: DataFrame) -> DataFrame:
-    """Clean rows with the id as bigint and both times as timestamps."""
-    return (checked.where(F.col("reason").isNull())
-            .withColumn("GLOBALEVENTID", F.col("_id"))
-            .withColumn("EventTimeDate", F.col("_event_time"))
-            .withColumn("MentionTimeDate", F.col("_mention_time"))
-            .drop("_id", "_event_time", "_mention_time", "reason"))
+    """Clean rows, with the id as bigint and both times as timestamps."""
+    return checked.where(F.col("reason").isNull()).drop("reason", *[f"raw_{c}" for c in _TYPED])
 
 
 def land_checked(checked: DataFrame, out: str) -> None:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from tidewire.functions.text import feed_tokens, is_stop_word, kept_feed_tokens
-from tidewire.session import checkpoint_dir
 
 
 def _kept_words(news: DataFrame, stop_words) -> DataFrame:
@@ -38,72 +36,17 @@ def text_without_stopwords(news: DataFrame, stop_words=SPARK_ENGLISH_STOP_WORDS)
                     F.array_join(kept_feed_tokens("NewsText", stop_words), " ").alias("clean_text")))
 
 
-def _local_summaries(candidates: int, consolidate_at: int = 2_000_000):
-    """The per-task summary step, a closure so it ships to the workers by value.
-
-    Per-batch value counts are kept in a list and folded together only when
-    they grow past ``consolidate_at`` entries, so merging stays proportional
-    to the task's words rather than to batches times vocabulary.
-    """
-    def summarise(batches):
-        parts, size = [], 0
-        for pdf in batches:
-            vc = pdf["word"].value_counts()
-            parts.append(vc)
-            size += len(vc)
-            if size > consolidate_at and len(parts) > 1:
-                merged = pd.concat(parts).groupby(level=0).sum()
-                parts, size = [merged], len(merged)
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum() if len(parts) > 1 else parts[0]
-        if counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:candidates]
-        # Any word this task did not report occurs here at most `floor` times;
-        # the floor travels as one extra row with no word.
-        floor = int(counts.iloc[candidates]) if len(counts) > candidates else 0
-        yield pd.DataFrame({"word": list(kept.index.astype(str)) + [None],
-                            "local": list(kept.values.astype("int64")) + [floor]})
-    return summarise
-
-
-def approx_top_words(news: DataFrame, k: int = 200, candidates: int = 5_000,
+def approx_top_words(news: DataFrame, k: int = 200, candidates: int = 5_000, tracked: int = 50_000,
                      stop_words=SPARK_ENGLISH_STOP_WORDS) -> DataFrame:
-    """The ``k`` most frequent words, counted exactly on a bounded shortlist.
-
-    Each task summarises its own words (its ``candidates`` most frequent and
-    the count below which it reported nothing); the merged summaries give a
-    shortlist of at most ``candidates`` words, broadcast with that fixed
-    bound, and only those words are counted exactly over all texts.  The
-    shuffle then carries at most ``candidates`` rows per map task instead of
-    every distinct word.
+    """The ``k`` most frequent words, counted exactly on a shortlist.
 
-    The shortlist is proven complete when every unlisted word's largest
-    possible count stays below half the k-th exact count; otherwise the
-    words are counted in full.  Either way the counts returned are exact.
+    A frequent-items sketch of ``tracked`` entries per task proposes the
+    ``candidates`` likeliest words, which alone are then counted.  A word can
+    be missed only if its share of all words is below about 3.5 / ``tracked``;
+    no shuffle carries the whole vocabulary.
     """
-    spark = news.sparkSession
-    checkpoint_dir(spark)
     words = _kept_words(news, stop_words)
-    summaries = words.mapInPandas(_local_summaries(candidates), schema="word string, local long")
-    merged = summaries.groupBy("word").agg(F.sum("local").alias("_low")).checkpoint(eager=True)
-    floors = merged.where(F.col("word").isNull()).agg(F.sum("_low")).first()[0] or 0
-    # At most `candidates` rows come to the driver: the shortlist's size is
-    # fixed by the parameter, not by the data.
-    ranked = (merged.where(F.col("word").isNotNull())
-              .orderBy(F.desc("_low"), F.asc("word")).limit(candidates).collect())
-    cutoff = ranked[-1]["_low"] if len(ranked) >= candidates else 0
-    shortlist = spark.createDataFrame([(r["word"],) for r in ranked], "word string")
-    counted = (words.join(F.broadcast(shortlist), "word", "left_semi")
+    likely = words.agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"))
+    counted = (words.join(F.broadcast(likely.select(F.explode("top.item").alias("word"))), "word", "left_semi")
                .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    top_rows = counted.orderBy(F.desc("count"), F.asc("word")).limit(k).collect()
-    kth = top_rows[-1]["count"] if top_rows else None
-    unlisted_max = floors + cutoff
-    complete = not (len(top_rows) < k and len(ranked) >= candidates) and (kth is None or unlisted_max < kth / 2)
-    if complete:
-        top = spark.createDataFrame(top_rows, "word string, count long")
-    else:
-        top = top_words(word_counts(news, stop_words), k)
-    return top.select("word", F.col("count").cast("double").alias("count"))
+    return top_words(counted, k).select("word", F.col("count").cast("double").alias("count"))

@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.operators import words
-from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection
+from tidewire.operators import channels, words
+from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection, write_sources
 from tidewire.session import checkpoint_dir
 from tidewire.streaming import jobs as partial_jobs
 from tidewire.streaming.partials import append_partials
@@ -68,9 +68,8 @@ def stats(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataF
     current = partial_jobs.stats_from_partials(spark, state)
     store.write("top_events", check_serving("top_events", current.where(F.col("stat") == "country")
                 .select(F.col("item").alias("country_code"), F.col("value").alias("total"))))
-    store.write("top_channels", current.where(F.col("stat") == "source")
-                .orderBy(F.desc("n_rows"), F.asc_nulls_last("item")).limit(10)
-                .select(F.col("item").alias("mention_source_name"), F.col("value").alias("total")))
+    write_sources(store, channels.top_sources(current.where(F.col("stat") == "source").select(
+        F.col("item").alias("mention_source_name"), F.col("value").alias("total"), "n_rows")))
     store.write("news_to_show", words.word_counts(news.where(F.col("batch_id") == batch_id)))
     store.write("top_mentions", serving_projection(partial_jobs.mentions_per_event_from_partials(spark, state)),
                 partition_by="year_month")

@@ -10,13 +10,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators import categories, channels, countries, links, mentions, words
 from tidewire.plans import incremental
-from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection
+from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection, write_sources
 from tidewire.schemas import EVENTS, MENTIONS, NEWS, with_batch
 from tidewire.sources import batches, published
 
@@ -96,10 +97,9 @@ def stats(spark: SparkSession, events: DataFrame, mentions_df: DataFrame, news:
     """
     batch_news = news if batch_id is None else news.where(F.col("batch_id") == batch_id)
     store.write("top_events", check_serving("top_events", countries.country_totals(events)))
-    store.write("top_channels", channels.top_sources(channels.source_totals(mentions_df))
-                .select("mention_source_name", "total"))
+    write_sources(store, channels.top_sources(channels.source_totals(mentions_df)))
     store.write("news_to_show", words.word_counts(batch_news))
-    store.write("top_mentions", serving_projection(mentions.mentions_per_event(events, mentions_df)),
+    store.write("top_mentions", serving_projection(mentions.mentions_per_event(events, mentions_df), events),
                 partition_by="year_month")
     refresh_views(store, events)
     return serving_items(store)
@@ -115,43 +115,94 @@ def refresh_views(store, events: DataFrame) -> None:
     refresh_views_from(store, mentions.monthly_tone(events))
 
 
-def _feed(name: str, df: DataFrame, order: list) -> DataFrame:
+FEEDS = ("categories", "subcategories", "countries", "tone", "channels", "words")
+
+
+def _feed(name: str, df: DataFrame, order: list, item: str, value: str | None = None) -> DataFrame:
     # Every feed is a short ranked list (a top-k or a fixed code table), so the
     # position window runs over a few hundred rows at most.
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
     return df.select(F.lit(name).alias("feed"),
                      F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+                     F.col(item).alias("item"), (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
                      record.alias("record"))
 
 
+def feeds(cats: DataFrame, subcats: DataFrame, totals: DataFrame, tone: DataFrame, ranked: DataFrame,
+          top: DataFrame) -> DataFrame:
+    """The six feeds as ``(feed, position, item, value, record)``, from category tables,
+    country totals, monthly tone, ranked sources and top words."""
+    return reduce(DataFrame.unionByName, [
+        _feed("categories", categories.category_list(cats), [F.asc("code")], "code"),
+        _feed("subcategories", categories.subcategory_list(subcats), [F.asc("code")], "code"),
+        _feed("countries", countries.top_countries(totals), [F.desc("total"), F.asc("country_code")], "country_code", "total"),
+        _feed("tone", tone, [F.asc("year_month")], "year_month", "tone"),
+        _feed("channels", channels.top_sources_served(ranked), [F.asc("rank")], "mention_source_name", "total"),
+        _feed("words", top, [F.desc("count"), F.asc("word")], "word", "count"),
+    ])
+
+
 def dashboard_feeds(events: DataFrame, mentions_df: DataFrame, news: DataFrame,
                     cats: DataFrame, subcats: DataFrame) -> DataFrame:
     """The six JSON record feeds of the dashboard as ``(feed, position, record)``."""
-    top_src = channels.top_sources(channels.source_totals(mentions_df))
-    feeds = [
-        _feed("categories", categories.category_list(cats), [F.asc("code")]),
-        _feed("subcategories", categories.subcategory_list(subcats), [F.asc("code")]),
-        _feed("countries", countries.top_countries(countries.country_totals(events)),
-              [F.desc("total"), F.asc("country_code")]),
-        _feed("tone", mentions.monthly_tone(events), [F.asc("year_month")]),
-        _feed("channels", channels.top_sources_served(top_src), [F.asc("rank")]),
-        _feed("words", words.top_words(words.word_counts(news)), [F.desc("count"), F.asc("word")]),
-    ]
-    out = feeds[0]
-    for feed in feeds[1:]:
-        out = out.unionByName(feed)
-    return out
-
-
-def write_feeds(feeds: DataFrame, path: str) -> None:
-    """Write each feed as one JSON array of its records, ``<path>/feed=<name>``."""
-    arrays = (feeds.groupBy("feed")
-              .agg(F.sort_array(F.collect_list(F.struct("position", "record"))).alias("_r"))
-              .select("feed", F.concat(F.lit("["), F.array_join(F.col("_r.record"), ","),
-                                       F.lit("]")).alias("value")))
+    return feeds(cats, subcats, countries.country_totals(events), mentions.monthly_tone(events),
+                 channels.top_sources(channels.source_totals(mentions_df)),
+                 words.top_words(words.word_counts(news))).select("feed", "position", "record")
+
+
+def stored_feeds(store) -> DataFrame:
+    """The six feeds from the tables and views that ``stats`` keeps in ``store``, and
+    the two category tables stored there."""
+    return feeds(*(store.read(table) for table in (
+        "event_categories", "event_subcategories", "top_events", "avg_tone_view", "top_channels_view", "news_to_show_view")))
+
+
+def write_feeds(rows: DataFrame, path: str) -> None:
+    """Write each feed as one JSON array of its records, ``<path>/feed=<name>``; ``[]`` when it has none."""
+    records = rows.groupBy("feed").agg(F.sort_array(F.collect_list(F.struct("position", "record"))).alias("_r"))
+    names = rows.sparkSession.createDataFrame([(name,) for name in FEEDS], "feed string")
+    arrays = names.join(records, "feed", "left").select("feed", F.concat(
+        F.lit("["), F.coalesce(F.array_join("_r.record", ","), F.lit("")), F.lit("]")).alias("value"))
     arrays.write.mode("overwrite").partitionBy("feed").text(path)
 
 
+BATCH_REPORT = "batch_id string, events bigint, mentions bigint, links bigint, texts bigint, version int"
+
+
+def backfill(spark: SparkSession, wanted: DataFrame, events: DataFrame, mentions_df: DataFrame, page_texts: PageSource,
+             out: str, store_path: str, serving_store, partials: str) -> DataFrame:
+    """Gather, count and publish every batch of ``wanted`` that has events and was never published.
+
+    All missed batches go through each step together, so a long gap costs one
+    run.  Publishing comes last: after a failure the same batches are still
+    unpublished, and the next run replaces what this one wrote.  Returns one row
+    per batch, as ``run_batch`` does.
+    """
+    done = published.read_versions(spark, store_path).select("batch_id")
+    missed = (events.select("batch_id").distinct().join(wanted, "batch_id", "left_semi")
+              .join(done, "batch_id", "left_anti"))
+    # One short id per missed 15-minute batch, as publishing them needs.
+    ids = sorted(r["batch_id"] for r in missed.collect())
+    if not ids:
+        return spark.createDataFrame([], BATCH_REPORT)
+    chosen = F.broadcast(spark.createDataFrame([(i,) for i in ids], "batch_id string"))
+    paths, schemas = enriched_paths(out), enriched_schemas()
+    batches.write_batches(links.with_url_key(events.join(chosen, "batch_id", "left_semi")), paths["events"])
+    batches.write_batches(mentions_df.join(chosen, "batch_id", "left_semi"), paths["mentions"])
+    stored = {name: batches.read_batches(spark, paths[name], schemas[name]).join(chosen, "batch_id", "left_semi")
+              for name in ("events", "mentions")}
+    batches.write_batches(news_rows(stored["events"], page_texts), paths["news"])
+    stored["news"] = batches.read_batches(spark, paths["news"], schemas["news"]).join(chosen, "batch_id", "left_semi")
+    incremental.stats(spark, partials, events, mentions_df, stored["news"], ids[-1], serving_store)
+    report = published.publish(spark, store_path, stored, batch_ids=ids).select("batch_id", "version")
+    counts = [stored["events"].groupBy("batch_id").agg(F.count(F.lit(1)).alias("events")),
+              stored["mentions"].groupBy("batch_id").agg(F.count(F.lit(1)).alias("mentions")),
+              stored["news"].groupBy("batch_id").agg(F.count(F.lit(1)).alias("links"), F.count("NewsText").alias("texts"))]
+    for found in counts:
+        report = report.join(found, "batch_id", "left")
+    return report.na.fill(0).select("batch_id", "events", "mentions", "links", "texts", "version")
+
+
 def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df: DataFrame,
               page_texts: PageSource, out: str, store_path: str,
               serving_store, retries: int = 1, partials: str | None = None) -> DataFrame:
@@ -179,8 +230,7 @@ def run_batch(spark: SparkSession, batch_id: str, events: DataFrame, mentions_df
             else:
                 stats(spark, events, mentions_df, gathered.news, batch_id, serving_store)
             return spark.createDataFrame(
-                [(batch_id, gathered.events, gathered.mentions, gathered.links, gathered.texts, version)],
-                "batch_id string, events bigint, mentions bigint, links bigint, texts bigint, version int")
+                [(batch_id, gathered.events, gathered.mentions, gathered.links, gathered.texts, version)], BATCH_REPORT)
         except Exception:
             attempt += 1
             if attempt > retries:

@@ -9,11 +9,13 @@ independent statement of what the report returns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import sql_list
-from tidewire.plans.serving import check_serving, serving_projection
+from tidewire.plans.serving import check_serving, serving_projection, write_sources
 from tidewire.schemas import SERVING_TABLES
-from tidewire.operators import articles, categories, channels, countries, links, mentions, monitoring, words
+from tidewire.operators import articles, categories, channels, countries, links, mentions, monitoring, rankings, themes, words
+from tidewire.session import checkpoint_dir
 from tidewire.sources.tables import read_table
 
 # ---------------------------------------------------------------- countries
@@ -88,6 +90,8 @@ def mentions_per_event(spark: SparkSession, base: str, store=None) -> DataFrame:
     result = mentions.mentions_per_event(read_table(spark, base, "feed_events"),
                                          read_table(spark, base, "feed_mentions"))
     if store is not None:
+        checkpoint_dir(spark)
+        result = result.checkpoint(eager=True)
         store.write("top_mentions", serving_projection(result), partition_by="year_month")
     return result
 
@@ -165,9 +169,10 @@ def top_sources(spark: SparkSession, base: str, store=None) -> DataFrame:
     ``top_channels``.
     """
     ranked = channels.top_sources(channels.source_totals(read_table(spark, base, "feed_mentions")))
-    if store is not None:
-        store.write("top_channels", ranked.select("mention_source_name", "total"))
-    return ranked
+    if store is None:
+        return ranked
+    write_sources(store, ranked)
+    return store.read("top_channels_view")
 
 
 TOP_SOURCES_SQL = f"""
@@ -263,7 +268,7 @@ TOP_WORDS_SQL = f"SELECT * FROM ({WORD_COUNTS_SQL}) t ORDER BY count DESC, word
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
-    """The 200 most frequent words, counted on a sampled shortlist."""
+    """The 200 most frequent words, counted on a shortlist."""
     return words.approx_top_words(read_table(spark, base, "feed_news"))
 
 
@@ -494,3 +499,67 @@ SELECT Actor1CountryCode AS country_code, CAST(MonthYear AS VARCHAR) AS year_mon
        CAST(count(*) AS BIGINT) AS events, avg(AvgTone) AS tone
 FROM feed_events WHERE Actor1CountryCode IS NOT NULL GROUP BY 1, 2
 """
+
+# ---------------------------------------------------------------- rankings, themes, category words
+
+
+def full_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """Every event by mentions, country by events and word by use, from first to last place."""
+    def part(name: str, rows: DataFrame, item: str, total: str, number=F.lit(None)) -> DataFrame:
+        return rows.select(F.lit(name).alias("ranking"), F.col(item).cast("string").alias("item"),
+                           F.col(total).alias("total"), number.cast("long").alias("_number"))
+
+    rows = (part("events", mentions_per_event(spark, base), "globaleventid", "total", F.col("globaleventid"))
+            .unionByName(part("countries", country_totals(spark, base), "country_code", "total"))
+            .unionByName(part("words", word_counts(spark, base), "word", "count")))
+    placed = rankings.with_positions(rows, "ranking", [F.desc("total"), F.asc("_number"), F.asc("item")])
+    return placed.select("ranking", "position", "item", "total")
+
+
+FULL_RANKINGS_SQL = f"""
+SELECT ranking, row_number() OVER (PARTITION BY ranking ORDER BY total DESC, number, item) AS position, item, total
+FROM (SELECT 'events' AS ranking, CAST(globaleventid AS VARCHAR) AS item, total, globaleventid AS number
+      FROM ({MENTIONS_PER_EVENT_SQL}) e
+      UNION ALL SELECT 'countries', country_code, total, NULL FROM ({COUNTRY_TOTALS_SQL}) c
+      UNION ALL SELECT 'words', word, count, NULL FROM ({WORD_COUNTS_SQL}) w) r
+"""
+
+
+def theme_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Documents, share of the day's news and mean tone per theme and day."""
+    return themes.theme_trends(read_table(spark, base, "feed_gkg"))
+
+
+THEME_TRENDS_SQL = """
+WITH d AS (
+  SELECT row_number() OVER () AS doc, V1THEMES,
+         CASE WHEN regexp_full_match(substr(V2_1DATE, 1, 8), '[0-9]{8}')
+              THEN CAST(try_strptime(substr(V2_1DATE, 1, 8), '%Y%m%d') AS DATE) END AS day,
+         CASE WHEN regexp_full_match(trim(split_part(V1_5TONE, ',', 1)), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN try_cast(trim(split_part(V1_5TONE, ',', 1)) AS DOUBLE) END AS tone
+  FROM feed_gkg),
+ t AS (SELECT DISTINCT doc, day, tone, theme
+       FROM (SELECT doc, day, tone, unnest(string_split(V1THEMES, ';')) AS theme FROM d WHERE day IS NOT NULL) u
+       WHERE theme <> '')
+SELECT day, theme, count(*) AS documents, count(*) / (SELECT count(*) FROM d WHERE d.day = t.day) AS share, avg(tone) AS tone
+FROM t GROUP BY day, theme
+"""
+
+
+def category_words(spark: SparkSession, base: str) -> DataFrame:
+    """Words that set the articles of each event category apart."""
+    return categories.category_words(read_table(spark, base, "feed_events"), read_table(spark, base, "feed_news"),
+                                     read_table(spark, base, "event_categories"))
+
+
+CATEGORY_WORDS_SQL = f"""
+WITH a AS (SELECT DISTINCT n.SOURCEURL AS url, c.code FROM feed_news n JOIN feed_events e ON e.SOURCEURL = n.SOURCEURL
+           JOIN event_categories c ON c.code = substr(e.EventCode, 1, 2) WHERE n.NewsText IS NOT NULL),
+     w AS (SELECT DISTINCT url, word FROM (SELECT SOURCEURL AS url, {_FEED_TOKENS_SQL} AS word FROM feed_news) t
+           WHERE lower(word) NOT IN {sql_list()} AND url IN (SELECT url FROM a)),
+     o AS (SELECT word, count(*) / (SELECT count(DISTINCT url) FROM a) AS share FROM w GROUP BY word),
+     s AS (SELECT code, count(*) AS n FROM a GROUP BY code),
+     h AS (SELECT a.code, w.word, count(*) AS articles FROM a JOIN w ON a.url = w.url GROUP BY a.code, w.word)
+SELECT h.code, c.description, h.word, h.articles, h.articles / s.n AS share, h.articles / s.n / o.share AS lift
+FROM h JOIN s ON h.code = s.code JOIN o ON h.word = o.word JOIN (SELECT DISTINCT code, description FROM event_categories) c ON h.code = c.code
+"""

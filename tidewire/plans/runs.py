@@ -110,7 +110,61 @@ def serving_projection(spark: SparkSession, base: str) -> DataFrame:
     """Mentions per event in the serving table's types, required columns checked."""
     per_event = mentions.mentions_per_event(read_table(spark, base, "feed_events"),
                                             read_table(spark, base, "feed_mentions"))
-    return shape_top_mentions(per_event)
+    return shape_top_mentions(per_event, read_table(spark, base, "feed_events"))
+
+
+def _store(spark: SparkSession, out: str | None) -> ParquetServingStore:
+    return ParquetServingStore(spark, out or run_dir(spark, "serving"))
+
+
+def country_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Events per country, written as ``top_events``."""
+    return reports.country_totals(spark, base, _store(spark, out))
+
+
+def mentions_per_event(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Mentions per event, written as ``top_mentions``."""
+    return reports.mentions_per_event(spark, base, _store(spark, out))
+
+
+def monthly_tone(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Mean tone per month, written as ``avg_tone_view``."""
+    return reports.monthly_tone(spark, base, _store(spark, out))
+
+
+def top_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The ten largest sources, written as ``top_channels``."""
+    return reports.top_sources(spark, base, _store(spark, out))
+
+
+def word_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Word counts, written as ``news_to_show``."""
+    return reports.word_counts(spark, base, store=_store(spark, out))
+
+
+def top_words(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The 200 most frequent words, written as ``news_to_show_view``."""
+    return reports.top_words(spark, base, _store(spark, out))
+
+
+MONTHLY_TOP_EVENTS = """
+SELECT year_month, CAST(place AS INT) AS rank, globaleventid, total, event_code, avg_tone
+FROM (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY total DESC, globaleventid, event_code, avg_tone) AS place
+      FROM top_mentions) ranked
+WHERE place <= 10
+"""
+
+
+def serving_query(spark: SparkSession, base: str, query: str = MONTHLY_TOP_EVENTS, store=None) -> DataFrame:
+    """Fill ``top_mentions`` and answer ``query`` from the stored table alone.
+
+    The default query ranks each month's ten most-mentioned events.  ``store``
+    may be any serving store, such as a relational one with the caller's
+    connection URL and properties.
+    """
+    store = store or _store(spark, None)
+    store.write("top_mentions", serving_projection(spark, base), partition_by="year_month")
+    return store.query(query, ["top_mentions"])
 
 
 SERVING_PROJECTION_SQL = """
@@ -134,6 +188,13 @@ def stats_job(spark: SparkSession, base: str, batch_id: str | None = None,
                       read_table(spark, base, "feed_mentions"), news, batch_id, store)
 
 
+SERVING_QUERY_SQL = f"""
+SELECT year_month, CAST(row_number() OVER month AS INTEGER) AS rank, globaleventid, total, event_code, avg_tone
+FROM ({SERVING_PROJECTION_SQL}) t
+WINDOW month AS (PARTITION BY year_month ORDER BY total DESC, globaleventid, event_code, avg_tone)
+QUALIFY row_number() OVER month <= 10
+"""
+
 STATS_JOB_SQL = f"""
 SELECT 'top_events' AS serving_table, country_code AS item, CAST(total AS DOUBLE) AS value
 FROM ({reports.COUNTRY_TOTALS_SQL}) a
@@ -151,13 +212,25 @@ SELECT 'avg_tone_view', year_month, tone FROM ({reports.MONTHLY_TONE_SQL}) e
 """
 
 
+def serving_feeds_from_store(spark: SparkSession, base: str, batch_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Run the statistics job, then build the six dashboard feeds from its stored tables alone."""
+    work = out or run_dir(spark, "stored-feeds")
+    stats_job(spark, base, batch_id, f"{work}/serving")
+    store = ParquetServingStore(spark, f"{work}/serving")
+    for table in ("event_categories", "event_subcategories"):
+        store.write(table, read_table(spark, base, table))
+    found = jobs.stored_feeds(store)
+    jobs.write_feeds(found, f"{work}/feeds")
+    return found
+
+
 def refresh_derived(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load the word and tone serving tables, then recompute both derived views."""
     store = ParquetServingStore(spark, out or run_dir(spark, "serving"))
     events = read_table(spark, base, "feed_events")
     store.write("news_to_show", words.word_counts(read_table(spark, base, "feed_news")))
     store.write("top_mentions", shape_top_mentions(
-        mentions.mentions_per_event(events, read_table(spark, base, "feed_mentions"))),
+        mentions.mentions_per_event(events, read_table(spark, base, "feed_mentions")), events),
         partition_by="year_month")
     jobs.refresh_views(store, events)
     return view_items(store)
@@ -215,3 +288,17 @@ def batch_run(spark: SparkSession, base: str, batch_id: str | None = None,
         pages.stored_page_texts(read_table(spark, base, "fetched_pages")),
         f"{work}/enriched", f"{work}/published", ParquetServingStore(spark, f"{work}/serving"),
         partials=f"{work}/partials")
+
+
+def batch_backfill(spark: SparkSession, base: str, published_in: str, first: str = "", last: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Make up for missed runs: process every batch of the manifest from ``first`` to ``last``
+    that has events and is not yet published in ``published_in``."""
+    wanted = manifest_select(spark, base).where(F.col("batch_id") >= first).select("batch_id").distinct()
+    if last is not None:
+        wanted = wanted.where(F.col("batch_id") <= last)
+    work = out or run_dir(spark, "backfill")
+    return jobs.backfill(
+        spark, wanted, read_table(spark, base, "feed_events"), read_table(spark, base, "feed_mentions"),
+        pages.stored_page_texts(read_table(spark, base, "fetched_pages")), f"{work}/enriched", published_in,
+        ParquetServingStore(spark, f"{work}/serving"), f"{work}/partials")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.operators import words
+from tidewire.operators import mentions, words
 from tidewire.schemas import SERVING_TABLES
 
 
@@ -54,9 +54,23 @@ def check_serving(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def serving_projection(per_event: DataFrame) -> DataFrame:
-    """``top_mentions`` rows, checked against the table's rules."""
-    return check_serving("top_mentions", top_mentions_rows(per_event))
+def serving_projection(per_event: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """``top_mentions`` rows, checked against the table's rules.
+
+    All columns but the total, which is never null, come from the events.  With
+    ``events`` given the check reads only those, so the join with the mentions
+    runs once, for the write.
+    """
+    if events is None:
+        return check_serving("top_mentions", top_mentions_rows(per_event))
+    check_serving("top_mentions", top_mentions_rows(mentions.without_mentions(events)))
+    return top_mentions_rows(per_event)
+
+
+def write_sources(store, ranked: DataFrame) -> None:
+    """Store the ranked sources as a view, and their names and totals as ``top_channels``."""
+    store.write("top_channels_view", ranked)
+    store.write("top_channels", store.read("top_channels_view").select("mention_source_name", "total"))
 
 
 def as_items(table: str, df: DataFrame, item: str, value: str) -> DataFrame:

@@ -85,13 +85,6 @@ NEWS = T.StructType([
     T.StructField("NewsText", T.StringType(), True),
 ])
 
-# The archive manifest: size, MD5 and URL, space separated.
-MANIFEST = T.StructType([
-    T.StructField("id", T.StringType(), True),
-    T.StructField("hash", T.StringType(), True),
-    T.StructField("url", T.StringType(), True),
-])
-
 # One fetch attempt of an article page.
 PAGES = T.StructType([
     T.StructField("url", T.StringType(), True),

@@ -18,7 +18,7 @@ from tidewire.schemas import with_batch
 
 # Options of the enriched-batch text format.  '\N' marks null and the empty
 # string is written quoted, so both survive; white space at the edges of a
-# field is kept.
+# field is kept.  A text that is itself '\N' gets one more backslash.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -32,7 +32,14 @@ CSV_OPTIONS = {
 }
 
 
+def _texts_changed(df: DataFrame, pattern: str, change) -> DataFrame:
+    return df.select(*[F.when(F.col(f.name).rlike(pattern), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) and f.name != "batch_id" else f.name for f in df.schema])
+
+
 def _writer(df: DataFrame, fmt: str, csv_options: dict | None = None):
+    if fmt == "csv" and not csv_options:
+        df = _texts_changed(df, r"\A\\+N\z", lambda text: F.concat(F.lit("\\"), text))
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**{**CSV_OPTIONS, **(csv_options or {})}).format("csv")
@@ -86,6 +93,8 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, fmt: str
     if fmt == "csv":
         reader = reader.options(**{**CSV_OPTIONS, **(csv_options or {})})
     df = reader.format(fmt).load(base)
+    if fmt == "csv" and not csv_options:
+        df = _texts_changed(df, r"\A\\{2,}N\z", lambda text: F.substring(text, 2, 2**31 - 1))
     if batch_ids is not None:
         df = df.where(F.col("batch_id").isin(list(batch_ids)))
     return df

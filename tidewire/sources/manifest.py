@@ -7,23 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.schemas import MANIFEST
-
 DEFAULT_CUTOFF = dt.date(2019, 1, 1)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A space-separated, headerless manifest of ``id hash url`` lines.
+    """A headerless manifest of ``id hash url`` lines, or of lines holding only a URL.
 
-    A line holding only a URL is read as such (the other two fields null).
+    Fields are parted by single spaces, so an empty field never shifts the
+    others; it reads as null.  All values stay text, blank lines are skipped.
     """
-    raw = spark.read.schema(MANIFEST).csv(path, sep=" ", header=False, quote="", mode="PERMISSIVE")
-    only_url = F.col("hash").isNull() & F.col("url").isNull()
-    return raw.select(
-        F.when(only_url, F.lit(None)).otherwise(F.col("id")).cast("string").alias("id"),
-        "hash",
-        F.when(only_url, F.col("id")).otherwise(F.col("url")).alias("url"),
-    )
+    fields = F.split("value", " ")
+    whole = F.size(fields) > 1
+    return (spark.read.text(path).where(F.col("value") != "")
+            .select(F.when(whole, F.nullif(F.get(fields, F.lit(0)), F.lit(""))).alias("id"),
+                    F.when(whole, F.nullif(F.get(fields, F.lit(1)), F.lit(""))).alias("hash"),
+                    F.nullif(F.element_at(fields, -1), F.lit("")).alias("url")))
 
 
 def file_name(url) -> F.Column:

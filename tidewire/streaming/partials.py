@@ -1,7 +1,7 @@
 """An append-only store of per-file partial results for incremental jobs.
 
 Streaming jobs fold each arriving feed file into partial rows keyed by
-``(batch_id, source_file)``.  Every write is appended with its write time and a
+``(batch_id, source_file)``, where the file is known by its content.  Every write is appended with its write time and a
 fresh write id (not with Spark's epoch, which restarts with a new checkpoint);
 readers keep, per key, only the rows of its latest write.  So a file delivered again (or an epoch re-run after a failure)
 replaces its earlier partials, a batch that arrives in pieces adds one key per
@@ -54,8 +54,25 @@ def generation(spark: SparkSession, path: str) -> tuple[int, str]:
 
 
 def source_file() -> F.Column:
-    """Name of the file a streamed row came from."""
-    return F.col("_metadata.file_name")
+    """Path of the file a streamed row came from."""
+    return F.col("_metadata.file_path")
+
+
+def known_by_content(df: DataFrame) -> DataFrame:
+    """``df`` with ``source_file`` replaced by a fingerprint of the batch's rows in that file.
+
+    The fingerprint does not depend on the rows' order, so a file delivered
+    again under any name is the same delivery, while two pieces that share a
+    name are two.  Of equal files in ``df`` one is kept.  Two pieces of a batch
+    with exactly the same rows cannot be told from a repeated delivery.
+    """
+    columns = [c for c in df.columns if c != "source_file"]
+    # Hashing skips nulls, so where they stand is hashed too.
+    row = F.xxhash64(*columns, F.array(*[F.isnull(c) for c in columns]))
+    files = df.groupBy(*KEY).agg(F.concat_ws("-", F.count(F.lit(1)).cast("string"), F.hex(F.bit_xor(row)),
+                                             F.sum(F.shiftright(row, 32)).cast("string")).alias("_content"))
+    once = files.groupBy("batch_id", "_content").agg(F.min("source_file").alias("source_file"))
+    return df.join(once, list(KEY)).drop("source_file").withColumnRenamed("_content", "source_file")
 
 
 def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFrame | None = None) -> None:
