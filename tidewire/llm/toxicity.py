@@ -101,8 +101,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
         at = np.flatnonzero(w)
         yield pd.DataFrame({"at": at, "weight": w[at]})
 
+    # A shuffle, so that only the sample's coordinates meet in one task, not the scan of all texts.
     model = np.zeros((1 << BITS) + 1)
-    for row in rows.coalesce(1).mapInPandas(learn, "at long, weight double").collect():
+    for row in rows.repartition(1).mapInPandas(learn, "at long, weight double").collect():
         model[row["at"]] = row["weight"]
     return model
 
