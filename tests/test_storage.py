@@ -126,6 +126,33 @@ def test_versioned_store_reads_any_version_and_ignores_failed_writes(spark, scra
     assert report == {1: ("B1", 2, 1, 1), 2: ("B2", 5, 2, 2), 3: ("B1", 4, 2, 2)}
 
 
+def test_changes_between_versions_count_copies_and_nulls(spark, scratch):
+    schema = "GLOBALEVENTID long, note string, batch_id string"
+    other = spark.createDataFrame([("x", "B1")], "SOURCEURL string, batch_id string")
+
+    def publish(rows):
+        published.publish(spark, f"{scratch}/pub", {"events": spark.createDataFrame(rows, schema), "mentions": other, "news": other})
+
+    publish([(1, None, "B1"), (1, None, "B1"), (2, "a", "B1")])
+    publish([(1, None, "B1"), (2, "b", "B1"), (2, "b", "B1")])
+    publish([(1, None, "B1"), (2, "b", "B1"), (2, "b", "B1")])
+    schemas = {"events": spark.createDataFrame([], schema).schema, "mentions": other.schema, "news": other.schema}
+
+    def changes(old, new):
+        return [tuple(r) for r in published.write_changes(spark, f"{scratch}/pub", schemas, f"{scratch}/{old}-{new}", old, new).collect()]
+
+    assert changes(1, None) == [("events", "B1", 2, 2)] and changes(3, 1) == [("events", "B1", 2, 2)]
+    assert changes(2, 3) == changes(2, 2) == []
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/1-None/events").collect()), key=repr) == [
+        (1, None, "B1", "removed", 1), (2, "a", "B1", "removed", 1), (2, "b", "B1", "added", 2)]
+
+
+def test_reading_some_batches_skips_those_never_written(spark, scratch):
+    batches.write_batches(spark.createDataFrame(TRICKY, with_batch(NEWS)), scratch)
+    read = lambda *ids: batches.read_batches(spark, scratch, NEWS, batch_ids=list(ids)).count()
+    assert (read("20190601000000"), read("20190601000000", "20200101000000"), read("20200101000000"), read()) == (2, 2, 0, 0)
+
+
 def test_manifest_one_or_three_columns(spark, scratch):
     # Made-up manifest lines for the test.
     _write(f"{scratch}/m.txt", "\n".join([

@@ -10,6 +10,7 @@ quotes, line feeds, backslashes, edge spaces and the empty string.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,8 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, fmt: str
                  batch_ids: list[str] | None = None, csv_options: dict | None = None) -> DataFrame:
     """Read stored batches with a fixed schema; ``batch_id`` stays text.
 
-    A batch filter prunes folders before any file is opened.  For text
+    With ``batch_ids`` only the folders of those batches are listed; all
+    folders are listed only where one of them does not exist.  For text
     batches written with other conventions (a backslash escape, say),
     ``csv_options`` overrides the defaults.
     """
@@ -92,7 +94,13 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, fmt: str
     reader = spark.read.schema(full).option("basePath", base)
     if fmt == "csv":
         reader = reader.options(**{**CSV_OPTIONS, **(csv_options or {})})
-    df = reader.format(fmt).load(base)
+    reader = reader.format(fmt)
+    try:
+        df = reader.load([batch_folder(base, b) for b in batch_ids] if batch_ids else base)
+    except AnalysisException as err:
+        if not batch_ids or err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = reader.load(base)
     if fmt == "csv" and not csv_options:
         df = _texts_changed(df, r"\A\\{2,}N\z", lambda text: F.substring(text, 2, 2**31 - 1))
     if batch_ids is not None:

@@ -1,25 +1,25 @@
 """An append-only store of per-file partial results for incremental jobs.
 
 Streaming jobs fold each arriving feed file into partial rows keyed by
-``(batch_id, source_file)``, where the file is known by its content.  Every write is appended with its write time and a
-fresh write id (not with Spark's epoch, which restarts with a new checkpoint);
-readers keep, per key, only the rows of its latest write.  So a file delivered again (or an epoch re-run after a failure)
+``(batch_id, source_file)``, where the file is known by its content.  Every
+write is appended under the next write number (not Spark's epoch, which restarts
+with a new checkpoint, nor a clock); readers keep, per key, only the rows of its
+latest write.  So a file delivered again (or an epoch re-run after a failure)
 replaces its earlier partials, a batch that arrives in pieces adds one key per
 piece, and nothing is ever rewritten in place.
 
 Each key also writes one marker row, so a file whose new contents yield no
 items still supersedes its older partials.
 
-The store grows with every write, so it is compacted from time to time: the
-current rows of every key are written once into a new generation folder, which
-is listed in ``_generations`` only when complete.  Readers and writers use the
-newest listed generation; older generations stay untouched for a retention
-policy to remove.  One job writes to a store at a time.
+Rows lie in one folder per day of their batch.  Compaction writes the current
+rows of the days that changed since the last one into a new pack of each day,
+and lists the packs in ``_packs`` when they are complete.  Other days are left
+alone.  Readers and writers use a day's newest listed pack; older packs stay for
+a retention policy to remove.  One job writes to a store at a time.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,26 +31,28 @@ KEY = ("batch_id", "source_file")
 _TAGS = [
     T.StructField("_marker", T.BooleanType(), True),
     T.StructField("_seq", T.LongType(), True),
-    T.StructField("_write", T.StringType(), True),
+    T.StructField("_packed", T.BooleanType(), True),
     T.StructField("batch_day", T.StringType(), True),
+    T.StructField("pack", T.StringType(), True),
 ]
-GENERATIONS = T.StructType([T.StructField("gen", T.IntegerType()), T.StructField("folder", T.StringType())])
+FIRST_PACK = "first"
+PACKS = "batch_day string, number long, pack string"
 
 
 def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
-def generation(spark: SparkSession, path: str) -> tuple[int, str]:
-    """The newest listed generation and its folder (generation 0 when none is listed)."""
+def newest_packs(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """Number and name of the newest pack of every day that was ever compacted."""
     try:
-        row = (spark.read.schema(GENERATIONS).parquet(f"{path}/_generations")
-               .orderBy(F.desc("gen")).limit(1).first())
+        rows = (spark.read.schema(PACKS).parquet(f"{path}/_packs")
+                .groupBy("batch_day").agg(F.max(F.struct("number", "pack")).alias("last")).collect())
     except Exception as err:
         if not _missing(err):
             raise
-        row = None
-    return (row["gen"], row["folder"]) if row else (0, f"{path}/gen-0")
+        return {}
+    return {r["batch_day"]: tuple(r["last"]) for r in rows}
 
 
 def source_file() -> F.Column:
@@ -75,6 +77,20 @@ def known_by_content(df: DataFrame) -> DataFrame:
     return df.join(once, list(KEY)).drop("source_file").withColumnRenamed("_content", "source_file")
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType, packs: dict[str, tuple[int, str]]) -> DataFrame | None:
+    """All rows of each day's newest pack, or None for a new store.  Other packs are pruned by folder."""
+    try:
+        rows = spark.read.schema(T.StructType(list(schema.fields) + _TAGS)).parquet(f"{path}/rows")
+    except Exception as err:
+        if _missing(err):
+            return None
+        raise
+    if not packs:
+        return rows.where(F.col("pack") == FIRST_PACK)
+    newest = F.concat("batch_day", F.lit("/"), "pack").isin([f"{day}/{pack}" for day, (_, pack) in packs.items()])
+    return rows.where(newest | ((F.col("pack") == FIRST_PACK) & ~F.col("batch_day").isin(list(packs))))
+
+
 def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFrame | None = None) -> None:
     """Append one micro-batch's partial rows, with a marker row per key.
 
@@ -82,40 +98,34 @@ def append_partials(partials: DataFrame, path: str, epoch_id: int, seen: DataFra
     marker, including files whose rows produced no partial.  ``epoch_id`` is
     the micro-batch's number, kept for tracing only.
     """
+    spark = partials.sparkSession
     keys = (seen if seen is not None else partials).select(*KEY)
     markers = (keys.distinct()
                .select(*KEY, *[F.lit(None).cast(partials.schema[c].dataType).alias(c)
                                for c in partials.columns if c not in KEY], F.lit(True).alias("_marker")))
-    rows = partials.withColumn("_marker", F.lit(False)).unionByName(markers)
-    write_id = uuid.uuid4().hex
-    _, folder = generation(partials.sparkSession, path)
-    (rows.withColumn("_seq", F.lit(time.time_ns()).cast("long"))
-     .withColumn("_write", F.lit(write_id))
-     .withColumn("_epoch", F.lit(epoch_id).cast("long"))
-     .withColumn("batch_day", F.substring("batch_id", 1, 8))
-     .write.mode("append").partitionBy("batch_day").parquet(folder))
-
-
-def _latest_rows(spark: SparkSession, path: str, schema: T.StructType,
-                 batch_ids: list[str] | None) -> DataFrame | None:
-    _, folder = generation(spark, path)
-    full = T.StructType(list(schema.fields) + _TAGS)
-    try:
-        rows = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except Exception as err:
-        if _missing(err):
-            return None
-        raise
-    if batch_ids is not None:
-        days = sorted({b[:8] for b in batch_ids if b})
-        rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
-    # The newest write of each key: a hash aggregate over the keys only (one
-    # row per batch and file).  Adaptive execution measures that aggregate
-    # and broadcasts it when it is small, so the partial rows themselves do
-    # not shuffle.  Every write takes its own nanosecond stamp, so the stamp
-    # alone identifies it.
-    latest = rows.groupBy(*KEY).agg(F.max("_seq").alias("_seq"))
-    return rows.join(latest, [*KEY, "_seq"], "left_semi")
+    packs = newest_packs(spark, path)
+    before = _stored(spark, path, T.StructType([]), packs)
+    last = before.agg(F.max("_seq")).first()[0] if before is not None else None
+    rows = (partials.withColumn("_marker", F.lit(False)).unionByName(markers)
+            .withColumns({"_seq": F.lit((last or 0) + 1).cast("long"), "_packed": F.lit(False),
+                          "_epoch": F.lit(epoch_id).cast("long"), "batch_day": F.substring("batch_id", 1, 8)}))
+    if packs:
+        # One short row per day.
+        listed = spark.createDataFrame([(day, pack) for day, (_, pack) in packs.items()], "batch_day string, pack string")
+        rows = rows.join(F.broadcast(listed), "batch_day", "left").withColumn("pack", F.coalesce("pack", F.lit(FIRST_PACK)))
+    else:
+        rows = rows.withColumn("pack", F.lit(FIRST_PACK))
+    rows.write.mode("append").partitionBy("batch_day", "pack").parquet(f"{path}/rows")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The rows of each key's newest write.
+
+    The newest write comes from a hash aggregate over the keys only (one row
+    per batch and file).  Adaptive execution measures it and broadcasts it when
+    it is small, so the partial rows themselves do not shuffle.
+    """
+    return rows.join(rows.groupBy(*KEY).agg(F.max("_seq").alias("_seq")), [*KEY, "_seq"], "left_semi")
 
 
 def current_partials(spark: SparkSession, path: str, schema: T.StructType,
@@ -125,18 +135,26 @@ def current_partials(spark: SparkSession, path: str, schema: T.StructType,
     With ``batch_ids`` only those batches are read; their day folders are
     pruned before the files open.
     """
-    rows = _latest_rows(spark, path, schema, batch_ids)
+    rows = _stored(spark, path, schema, newest_packs(spark, path))
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.where(~F.col("_marker")).drop("_marker", "_seq", "_write", "batch_day")
+    if batch_ids is not None:
+        days = sorted({b[:8] for b in batch_ids if b})
+        rows = rows.where(F.col("batch_day").isin(days) & F.col("batch_id").isin(list(batch_ids)))
+    return _latest(rows).where(~F.col("_marker")).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Write the current rows of every key (markers included) as a new generation."""
-    rows = _latest_rows(spark, path, schema, None)
+    """Pack the current rows (markers included) of every day written to since it was last packed."""
+    packs = newest_packs(spark, path)
+    rows = _stored(spark, path, schema, packs)
     if rows is None:
         return
-    gen, _ = generation(spark, path)
-    folder = f"{path}/gen-{gen + 1}-{uuid.uuid4().hex[:8]}"
-    rows.write.partitionBy("batch_day").parquet(folder)
-    spark.createDataFrame([(gen + 1, folder)], GENERATIONS).write.mode("append").parquet(f"{path}/_generations")
+    days = [r["batch_day"] for r in rows.where(~F.col("_packed") & F.col("batch_day").isNotNull()).select("batch_day").distinct().collect()]
+    if not days:
+        return
+    pack = uuid.uuid4().hex
+    (_latest(rows.where(F.col("batch_day").isin(days))).withColumns({"_packed": F.lit(True), "pack": F.lit(pack)})
+     .hint("rebalance", "batch_day").write.mode("append").partitionBy("batch_day", "pack").parquet(f"{path}/rows"))
+    listed = [(day, packs.get(day, (0, ""))[0] + 1, pack) for day in days]
+    spark.createDataFrame(listed, PACKS).coalesce(1).write.mode("append").parquet(f"{path}/_packs")
