@@ -131,3 +131,32 @@ def test_backfill_makes_up_for_every_missed_batch_once(spark, sf0001, scratch):
     assert runs.batch_backfill(spark, sf0001, f"{scratch}/published", out=f"{scratch}/work").isEmpty()
     store = ParquetServingStore(spark, f"{scratch}/work/serving")
     assert_matches_sql(store.read("top_events"), sf0001, reports.COUNTRY_TOTALS_SQL)
+
+
+def test_repair_takes_texts_from_other_batches_before_fetching(spark, scratch):
+    # The links and texts are made up for the test.
+    from tidewire.plans.repair import repair_news
+    from tidewire.schemas import NEWS, with_batch
+    from tidewire.sources import batches
+    link = "SOURCEURL string, SQLDATE int, batch_id string"
+    events = spark.createDataFrame([("own", None, "B1"), ("lost", 1, "B1"), ("lost", 1, "B1"), ("lost", 2, "B2"), ("new", 1, "B2"),
+                                    ("gone", 1, "B2"), (None, 1, "B2")], link)
+    batches.write_batches(spark.createDataFrame([
+        ("own", None, None, "b", "B1"), ("own", None, None, "a", "B1"), ("own", "k", None, None, "B1"), ("lost", None, 1, None, "B1"),
+        ("lost", "k", 9, "short", "B3"), ("lost", "k", 8, "longer", "B3"), ("lost", "k", 8, "longest of all", "B0")], with_batch(NEWS)), f"{scratch}/news")
+    asked = []
+
+    def pages(urls):
+        asked.append(sorted(r[0] for r in urls.collect()))
+        return spark.createDataFrame([("new", "page")], "url string, text string")
+
+    def run(name):
+        got = repair_news(spark, events, f"{scratch}/news", pages, f"{scratch}/{name}")
+        return sorted((r.batch_id, r.SOURCEURL, r.text_source, r.text_batch, r.NewsText) for r in got.collect())
+
+    assert run("first") == [("B1", "lost", "reused", "B3", "longer"), ("B1", "own", "stored", "B1", "a"), ("B2", "gone", "missing", None, None),
+                            ("B2", "lost", "reused", "B3", "longer"), ("B2", "new", "fetched", None, "page")]
+    stored = batches.read_batches(spark, f"{scratch}/news", NEWS)
+    assert stored.count() == 7 + 3 and stored.where("NewsText is null").count() == 2
+    assert {(source, batch) for batch, _, source, _, _ in run("again")} == {("stored", "B1"), ("stored", "B2"), ("missing", "B2")}
+    assert asked == [["gone", "new"], ["gone"]]
