@@ -26,8 +26,13 @@ def _back(judged: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic.
+
+    Without any labelled text nothing speaks against a document, and all stay.
+    """
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
+    if not model.any():
+        return docs
     return _back(toxicity.with_toxicity(_aside(docs), model, text="own_text").where("toxicity < 0.5"), docs)
 
 

@@ -240,3 +240,18 @@ def test_pipeline_takes_empty_tables_and_packs_what_is_kept(spark, data_root, sc
     for query in (queries.nearest_vectors, queries.text_quality, queries.toxicity_scores, queries.piece_digests, queries.url_verdicts,
                   queries.archived_pages, queries.text_probabilities):
         assert query(spark, scratch).count() == 0
+
+
+def test_without_usable_labels_no_document_counts_as_toxic(spark, scratch):
+    df = spark.createDataFrame([(1, "some text"), (2, None), (3, "another text")], "doc_id long, text string")
+    for i, rows in enumerate(([], [(1, None), (2, None)], [(77, 1), (78, 0)])):
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{scratch}/{i}/labels.parquet")
+        assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, df, f"{scratch}/{i}").collect()} == {1, 2, 3}
+
+
+def test_pipeline_packs_documents_without_labels(spark, scratch):
+    rng = np.random.default_rng(21)
+    made = [(i, " ".join(f"word{x}" for x in rng.integers(0, 5000, 120))) for i in range(20)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(20))
