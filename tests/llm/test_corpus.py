@@ -156,7 +156,7 @@ def test_packed_pieces_hold_all_ids_without_gaps(docs, by_id):
     for key, text in by_id.items():
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [0], 0
         for r in (r for r in rows if r.doc_id == key):
-            assert r.start == at and r.ids_crc32 == zlib.crc32(np.array(ids[at:at + r.length], dtype="<u4").tobytes())
+            assert r.start == at and bytes(r.ids) == np.array(ids[at:at + r.length], dtype="<u4").tobytes()
             at += r.length
         assert at == len(ids)
     sequences = defaultdict(list)
@@ -170,6 +170,13 @@ def test_packed_pieces_hold_all_ids_without_gaps(docs, by_id):
         assert at <= 2048
 
 
+def test_packed_documents_report_checksums_of_their_ids(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    ids = {(r.doc_id, r.piece): bytes(r.ids) for r in queries.pack_documents(spark.read.parquet(f"{base}/documents.parquet")).collect()}
+    got = {(r.doc_id, r.piece): r.ids_crc32 for r in queries.packed_documents(spark, base).collect()}
+    assert got == {k: zlib.crc32(v) for k, v in ids.items()}
+
+
 def test_plans_fill_sequences_exactly_where_lengths_allow():
     plan = packing.plan_sequences({7: 5, 3: 5, 5: 2, 4: 1, 2: 3}, 10)
     used = Counter()
@@ -254,4 +261,5 @@ def test_pipeline_packs_documents_without_labels(spark, scratch):
     made = [(i, " ".join(f"word{x}" for x in rng.integers(0, 5000, 120))) for i in range(20)]
     spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(20))
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in packed} == set(range(20)) and all(len(r.ids) == 4 * r.length for r in packed)

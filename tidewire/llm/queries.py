@@ -87,14 +87,15 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's pieces with their places in training sequences."""
-    return pack_documents(read_table(spark, base, "documents"))
+    """Every document's pieces with their places in training sequences, ids as a checksum."""
+    packed = pack_documents(read_table(spark, base, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pieces of at most ``SEQUENCE_LENGTH`` ids and their places, ids as a checksum."""
+    """Pieces of at most ``SEQUENCE_LENGTH`` ids, as little-endian 32-bit integers, and their places."""
     ids = packing.with_token_ids(docs, _tokenizer("byte_bpe_50k.tiktoken"), end_id=0, special={"<|endoftext|>": 50256}, carry=["doc_id"])
-    cut = packing.cut_pieces(ids, SEQUENCE_LENGTH).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    cut = packing.cut_pieces(ids, SEQUENCE_LENGTH).select("doc_id", "piece", "start", "length", "ids")
     return packing.pack(stored(cut, "pieces"), SEQUENCE_LENGTH, ["doc_id", "piece"])
 
 
