@@ -238,6 +238,18 @@ def test_urls_follow_rules_then_reputation(spark):
                    7: ("", "", None, "allow"), 8: ("unseen.example.org", "/a://b", None, "allow")}
 
 
+def test_hosts_without_outcomes_are_judged_by_their_domain_or_suffix(spark):
+    rows = [(f"h{i}.bad.com", 1) for i in range(6)] * 10 + [(f"h{i}.good.com", 0) for i in range(6)] * 10
+    rows += [(f"h{i}.n{i}.spam", 1) for i in range(9)] * 10 + [(f"h{i}.n{i}.fine", 0) for i in range(9)] * 10
+    names = {"new.bad.com": "block", "bad.com": "block", "new.good.com": "allow", "h1.good.com": "allow", "h1.bad.com": "block",
+             "other.com": "allow", "new.spam": "block", "new.fine": "allow", "new.else": "allow"}
+    pages = spark.createDataFrame([(f"http://{n}/x",) for n in names], "url string")
+    known = hosts.reputation(spark.createDataFrame(rows, "host string, bad int"))
+    assert {r.host: r.verdict for r in hosts.judge_urls(pages, {"none.invalid/": "block"}, known).collect()} == names
+    all_bad = hosts.reputation(spark.createDataFrame([(h, 1) for h, _ in rows], "host string, bad int"))
+    assert {r.verdict for r in hosts.judge_urls(pages, {"none.invalid/": "block"}, all_bad).collect()} == {"block"}
+
+
 def test_pipeline_takes_empty_tables_and_packs_what_is_kept(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     assert corpus_pipeline.run(spark, base).count() > 0

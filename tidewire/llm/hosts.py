@@ -5,7 +5,8 @@ through beta-binomial priors: the rate over all pages is the prior of a
 suffix, a suffix that of its registered domains, and a domain that of its
 hosts.  How strongly each level is shrunk follows from how much its members
 differ.  A host is blocked when even the lower bound of its posterior rate of
-bad pages is above the limit, so hosts with little evidence stay allowed.
+bad pages is above the limit, so hosts with little evidence stay allowed.  A
+host without any outcome gets the rate of the nearest level that has some.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.components import stored
+
 # Second-level labels under which names are registered in some countries.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "ne", "net", "or", "org")
 
@@ -49,32 +52,40 @@ def levels(host: Column) -> tuple[Column, Column]:
 
 
 def reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", spread: float = 1.645) -> DataFrame:
-    """``(host, pages, bad_rate, bad_at_least)`` for every host with known outcomes.
-
-    ``outcomes`` has a row per page; rows without a host or an outcome of 0 or
-    1 are left out.  ``bad_at_least`` lies ``spread`` standard deviations under
-    the posterior mean.
+    """``(level, name, pages, bad_rate, bad_at_least)`` from pages with known outcomes.
+
+    ``level`` is ``host``, ``domain`` or ``suffix``, or ``all`` for the one row
+    over all pages.  ``outcomes`` has a row per page; rows without a host or an
+    outcome of 0 or 1 are left out.  ``bad_at_least`` lies ``spread`` standard
+    deviations under the posterior mean of a host.  Above the level of hosts it
+    is meant for a host without outcomes, so it allows for how much the members
+    of each level below differ.
     """
     domain, suffix = levels(F.col(host))
-    hosts = (outcomes.where(F.col(bad).isin(0, 1) & (F.col(host) != ""))
-             .groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"), F.sum(bad).alias("bad"))
-             .withColumns({"domain": domain, "suffix": suffix}))
+    hosts = stored(outcomes.where(F.col(bad).isin(0, 1) & (F.col(host) != ""))
+                   .groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"), F.sum(bad).alias("bad"))
+                   .withColumns({"domain": domain, "suffix": suffix}), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-    pages, found = suffixes.agg(F.coalesce(F.sum("pages"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    whole = suffixes.agg(F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    pages, found = whole.first()
     overall = (found + 1) / (pages + 2)
+    of_suffix, of_domain, of_host = (prior_weight(level, overall) for level in (suffixes, domains, hosts))
+
+    def rated(level: str, members: DataFrame, name: Column, prior: Column, weight: float, below: list[float]) -> DataFrame:
+        rate = (F.col("bad") + weight * prior) / (F.col("pages") + weight)
+        scatter = 1 / (F.col("pages") + weight + 1) + sum(1 / (w + 1) for w in below)
+        return members.select(F.lit(level).alias("level"), name.alias("name"), "pages", rate.alias("bad_rate"),
+                              (rate - spread * F.sqrt(rate * (1 - rate) * scatter)).alias("bad_at_least"))
 
-    def mean(level: DataFrame, prior: Column) -> Column:
-        weight = F.lit(prior_weight(level, overall))
-        return (F.col("bad") + weight * prior) / (F.col("pages") + weight)
+    def under(members: DataFrame, level: str, above: DataFrame) -> DataFrame:
+        return members.join(above.select(F.col("name").alias(level), F.col("bad_rate").alias("prior")), level)
 
-    suffixes = suffixes.select("suffix", mean(suffixes, F.lit(overall)).alias("suffix_rate"))
-    domains = domains.join(suffixes, "suffix").select("domain", mean(domains, F.col("suffix_rate")).alias("domain_rate"))
-    weight = prior_weight(hosts, overall)
-    rate = (F.col("bad") + weight * F.col("domain_rate")) / (F.col("pages") + weight)
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + weight + 1))
-    return (hosts.join(domains, "domain").withColumn("rate", rate)
-            .select("host", "pages", F.col("rate").alias("bad_rate"), (F.col("rate") - spread * deviation).alias("bad_at_least")))
+    top = rated("all", whole.where("pages > 0"), F.lit(""), F.lit(0.5), 2.0, [of_suffix, of_domain, of_host])
+    by_suffix = rated("suffix", suffixes, F.col("suffix"), F.lit(overall), of_suffix, [of_domain, of_host])
+    by_domain = rated("domain", under(domains, "suffix", by_suffix), F.col("domain"), F.col("prior"), of_domain, [of_host])
+    by_host = rated("host", under(hosts, "domain", by_domain), F.col("host"), F.col("prior"), of_host, [])
+    return by_host.unionByName(by_domain).unionByName(by_suffix).unionByName(top)
 
 
 def prior_weight(level: DataFrame, overall: float, least: float = 1.0, most: float = 1000.0) -> float:
@@ -96,14 +107,23 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], known: DataFrame, url
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest fitting rule decides.  Without one, a page is blocked when its
-    host's rate of bad pages is above ``max_bad_rate`` beyond doubt; hosts
-    without known outcomes are allowed.  ``known`` comes from ``reputation``.
-    A column of ``pages`` with the name of a new one is replaced.
+    host's rate of bad pages is above ``max_bad_rate`` beyond doubt.  A host
+    without known outcomes is judged by its registered domain, else by its
+    suffix, else by all pages; a page without a host is allowed.  ``known``
+    comes from ``reputation``.  A column of ``pages`` with the name of a new one
+    is replaced.
     """
     host, path = url_parts(F.col(url))
     judged = pages.withColumns({"host": host, "path": path})
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = known.where(F.col("bad_at_least") > max_bad_rate).select(F.col("host").alias("_blocked"))
+    known = stored(known, "reputation")
+    domain, suffix = levels(F.col("host"))
+    sites = pages.select(host.alias("host")).where("host <> ''").distinct().withColumns({"domain": domain, "suffix": suffix})
+    for level in ("host", "domain", "suffix"):
+        sites = sites.join(known.where(F.col("level") == level).select(F.col("name").alias(level), F.col("bad_at_least").alias(f"by_{level}")), level, "left")
+    rest = known.where("level = 'all'").first()
+    at_least = F.coalesce("by_host", "by_domain", "by_suffix", F.lit(rest.bad_at_least if rest else None))
+    blocked = sites.where(at_least > max_bad_rate).select(F.col("host").alias("_blocked"))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()],
                          F.when(F.col("_blocked").isNotNull(), F.lit("block")), F.lit("allow"))
     return judged.join(blocked, F.col("host") == F.col("_blocked"), "left").withColumn("verdict", by_rule).drop("_blocked")
