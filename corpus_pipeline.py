@@ -25,6 +25,20 @@ def _back(judged: DataFrame, docs: DataFrame) -> DataFrame:
     return judged.select(*(F.col(f"own_{c}").alias(c) for c in docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` set aside, with a ``row`` number that tells rows apart and follows the order of ``doc_id``.
+
+    That is the id itself, unless rows share one or have none: then all rows are
+    numbered, those without an id last.
+    """
+    aside = _aside(docs)
+    rows, ids = aside.agg(F.count("*"), F.count_distinct("own_doc_id")).first()
+    if rows == ids:
+        return aside.withColumn("row", F.col("own_doc_id"))
+    ordered = aside.orderBy(F.col("own_doc_id").asc_nulls_last(), F.xxhash64("own_text"))
+    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic.
 
@@ -42,9 +56,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates, with the smallest id there is."""
+    rows = _numbered(docs)
+    first = simhash.near_duplicates(rows, key="row", text="own_text").where("row = component").select("row")
+    return _back(rows.join(first, "row", "left_semi"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts without such a passage stay as they are; a document that had nothing
     else stays with an empty text.
     """
-    cut = substrings.without_repeats(_aside(docs), key="own_doc_id", text="own_text", tidy=False)
+    cut = substrings.without_repeats(_numbered(docs), key="row", text="own_text", tidy=False)
     return _back(cut.withColumn("own_n_chars", F.length("own_text").cast("long")), docs)
 
 

@@ -275,3 +275,13 @@ def test_pipeline_packs_documents_without_labels(spark, scratch):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in packed} == set(range(20)) and all(len(r.ids) == 4 * r.length for r in packed)
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rng = np.random.default_rng(22)
+    one, two, three = (" ".join(f"word{x}" for x in rng.integers(0, 5000, 120)) for _ in range(3))
+    df = spark.createDataFrame([(5, one), (5, one), (5, two), (9, one), (7, three), (8, three + " " + one)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert sorted(map(tuple, kept.collect())) == sorted([(5, one), (5, two), (7, three), (8, three + " " + one)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame([(5, one), (5, one), (5, two)], "doc_id long, text string"), "")
+    assert sorted(map(tuple, cut.collect())) == sorted([(5, one), (5, ""), (5, two)])
