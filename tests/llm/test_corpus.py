@@ -285,3 +285,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(map(tuple, kept.collect())) == sorted([(5, one), (5, two), (7, three), (8, three + " " + one)])
     cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame([(5, one), (5, one), (5, two)], "doc_id long, text string"), "")
     assert sorted(map(tuple, cut.collect())) == sorted([(5, one), (5, ""), (5, two)])
+
+
+def test_documents_without_an_id_stay_unless_repeated(spark):
+    rng = np.random.default_rng(23)
+    one, two, three = (" ".join(f"word{x}" for x in rng.integers(0, 5000, 120)) for _ in range(3))
+    df = spark.createDataFrame([(None, one), (None, two), (None, two), (3, three), (None, three)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    last = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in last} == {(None, one), (None, two), (3, three)} and len(last) == 3
+    packed = corpus_pipeline.pack_sequences(spark, kept, "").collect()
+    assert sorted(str(r.doc_id) for r in packed) == ["3", "None", "None"]

@@ -96,7 +96,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """Pieces of at most ``SEQUENCE_LENGTH`` ids, as little-endian 32-bit integers, and their places."""
     ids = packing.with_token_ids(docs, _tokenizer("byte_bpe_50k.tiktoken"), end_id=0, special={"<|endoftext|>": 50256}, carry=["doc_id"])
     cut = packing.cut_pieces(ids, SEQUENCE_LENGTH).select("doc_id", "piece", "start", "length", "ids")
-    return packing.pack(stored(cut, "pieces"), SEQUENCE_LENGTH, ["doc_id", "piece"])
+    return packing.pack(stored(cut, "pieces"), SEQUENCE_LENGTH, ["doc_id", "piece", "ids"])
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
