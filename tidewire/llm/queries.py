@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import hosts, language_model, packing, pieces, repetition, simhash, substrings, topk, toxicity, warc
+from tidewire.llm import (hosts, language_model, overlaps, packing, pieces, repetition, resampling, simhash, spellings, substrings,
+                          topk, toxicity, warc)
 from tidewire.llm.components import stored
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
@@ -115,3 +116,19 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     scored = language_model.with_log_probability(docs, model, carry=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that also start elsewhere, as a digest."""
+    kept = overlaps.without_overlaps(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's weight towards the wording of the benchmark, and the twentieth that is drawn by it."""
+    return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Every word of the documents with the more frequent form that it may be a variant of."""
+    return spellings.spelling_variants(read_table(spark, base, "documents"))
