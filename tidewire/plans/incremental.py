@@ -2,66 +2,57 @@
 
 Recomputing country, source and mention statistics from the raw history every
 15 minutes would rescan all events and mentions 96 times a day.  Instead each
-batch is folded once into per-batch partial counts (the store the streaming
-jobs use, keyed on the batch), and the serving tables are derived from the
-partials, which are far smaller than the raw rows.  Re-running a batch
-replaces its partials; batches whose run was skipped are folded by the next.
+day of batches is folded into per-batch counts (the tables the streaming jobs
+keep, too), and the serving tables are derived from them, which are far
+smaller than the raw rows.  A batch's stored counts also say how many rows it had
+when it was folded.  Days where that no longer holds are folded again, so
+skipped batches and mentions that land after their events are made up for.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.operators import channels, words
 from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection, write_sources
-from tidewire.session import checkpoint_dir
 from tidewire.streaming import jobs as partial_jobs
-from tidewire.streaming.partials import append_partials
-
-# Partials of a batch computed from whole tables share this file key, so a
-# rerun of the batch supersedes them.
-BATCH_KEY = "batch"
-FOLDED = "batch_id string"
+from tidewire.streaming.deliveries import batch_day, read_days, write_days
 
 
-def unfolded(spark: SparkSession, state: str, tables: list[DataFrame], batch_id: str) -> DataFrame:
-    """``batch_id`` and every other batch of ``tables`` that no finished run has folded."""
-    seen = reduce(DataFrame.unionByName, [t.select("batch_id") for t in tables]).distinct()
-    try:
-        done = spark.read.schema(FOLDED).parquet(f"{state}/_folded").where(F.col("batch_id") != batch_id)
-        seen = seen.join(done.distinct(), "batch_id", "left_anti")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return seen.checkpoint(eager=True)
+def changed_days(rows: DataFrame, folded: DataFrame, batch_id: str | None) -> list[str]:
+    """Days with a batch whose number of ``rows`` is not what ``folded`` has counted, and that of ``batch_id``."""
+    now = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("now"))
+    then = folded.groupBy("batch_id").agg(F.sum("n_rows").alias("then"))
+    days = now.join(then, "batch_id", "left").where(F.col("then").isNull() | (F.col("now") != F.col("then")) | (F.col("batch_id") == F.lit(batch_id)))
+    return sorted(r[0] for r in days.where(F.col("batch_id").isNotNull()).select(batch_day()).distinct().collect())
 
 
-def update_partials(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame, batch_id: str) -> None:
-    """Fold all batches that are still missing, and ``batch_id`` again, into the partial counts.
+def update_partials(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame, batch_id: str | None) -> None:
+    """Fold the days of all batches that are new or have changed, and that of ``batch_id``, into the stored counts.
 
-    The batches are listed as folded only after all four stores are written, so
-    a run that fails midway is made up for by the next.
+    The counts that tell how many rows were folded are written last, so a run
+    that fails midway is made up for by the next.
     """
-    checkpoint_dir(spark)
-    missing = unfolded(spark, state, [events, mentions_df], batch_id)
-    ev, mt = (t.join(missing, "batch_id", "left_semi").withColumn("source_file", F.lit(BATCH_KEY)) for t in (events, mentions_df))
-    append_partials(partial_jobs.country_partials(ev), f"{state}/country", 0, ev)
-    append_partials(partial_jobs.event_group_partials(ev), f"{state}/event_groups", 0, ev)
-    append_partials(partial_jobs.source_partials(mt), f"{state}/source", 0, mt)
-    append_partials(partial_jobs.mention_count_partials(mt), f"{state}/mention_counts", 0, mt)
-    missing.write.mode("append").parquet(f"{state}/_folded")
+    def fold(rows: DataFrame, schema: T.StructType, counters: dict[str, partial_jobs.Counter]) -> None:
+        last = list(counters)[-1]
+        days = changed_days(rows, read_days(spark, f"{state}/{last}", schema), batch_id)
+        if days:
+            counted = rows.where(batch_day().isin(days)).withColumn("copies", F.lit(1).cast("long"))
+            for name, counter in counters.items():
+                write_days(counter(counted), f"{state}/{name}")
+
+    fold(events, partial_jobs.EVENT_GROUP_PARTIAL, {"country": partial_jobs.country_partials, "event_groups": partial_jobs.event_group_partials})
+    fold(mentions_df, partial_jobs.SOURCE_PARTIAL, {"mention_counts": partial_jobs.mention_count_partials, "source": partial_jobs.source_partials})
 
 
 def stats(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame,
           news: DataFrame, batch_id: str, store) -> DataFrame:
     """The statistics job, fed by partial counts instead of raw history.
 
-    Folds batch ``batch_id`` and every batch that no run has folded into the
-    partials, then writes the same serving tables and derived views as
+    Folds the days of ``batch_id`` and of every new or changed batch into the stored
+    counts, then writes the same serving tables and derived views as
     ``jobs.stats`` and returns them as ``(serving_table, item, value)``.
     """
     update_partials(spark, state, events, mentions_df, batch_id)
