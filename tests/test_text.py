@@ -123,3 +123,16 @@ def test_story_text_keeps_raw_signs_and_skips_commented_scripts(spark):
     }
     df = spark.createDataFrame([(k,) for k in pages], "html string").select("html", story_text("html").alias("text"))
     assert {r.html: r.text for r in df.collect()} == pages
+
+
+def test_stories_survive_odd_quotes_and_teasers(spark):
+    pages = {
+        "<p title=it's>One fine day</p><p>it's over</p>": "One fine day it's over",
+        """<p class='a' data-x="5 > 4" ">Still here</p> isn't it""": "Still here isn't it",
+        "<body><article>Teaser</article><article id='a>b'><p>The whole story</p></article><article>More</article></body>": "The whole story",
+        "<article></article><p>outside</p>": "outside",
+        '<a href = "x>y">link</a> 1 < 2 = 2': "link 1 < 2 = 2",
+    }
+    df = spark.createDataFrame([(k,) for k in pages], "html string")
+    got = {r.html: r.text for r in df.select("html", story_text("html").alias("text")).collect()}
+    assert got == pages
