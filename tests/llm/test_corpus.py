@@ -149,6 +149,15 @@ def test_pieces_equal_those_of_the_library(docs, by_id):
         assert row.ids == model.encode(by_id[row.doc_id] or "") and row.decoded == model.decode(row.ids)
 
 
+def test_texts_may_end_in_a_space(spark):
+    from sentencepiece import SentencePieceProcessor
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    for texts in (["a "], ["one two", "a "], [" "], ["b  "]):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        assert {r.doc_id: r.ids for r in pieces.with_piece_ids(df, file).collect()} == {i: model.encode(t) for i, t in enumerate(texts)}
+
+
 def test_packed_pieces_hold_all_ids_without_gaps(docs, by_id):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

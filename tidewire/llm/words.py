@@ -64,7 +64,8 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, value
     """
     out = np.empty(len(starts), dtype=np.uint64)
     longest = int((ends - starts).max()) if len(starts) else 0
-    size = min(len(symbols), _BLOCK + longest)
+    # An empty span may start behind the last symbol.
+    size = min(len(symbols), _BLOCK + longest) + 1
     up, down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
     at = 0
     while at < len(starts):
