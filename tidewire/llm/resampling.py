@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.llm.components import stored
 from tidewire.llm.rows import with_computed
 from tidewire.operators.rankings import with_positions
 
@@ -103,7 +104,8 @@ def resample(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str
             return [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.bool_()))]
         return compute
 
-    weighed = with_computed(docs.select(key, text), text, fields, start, [key]).withColumn("score", F.col("weight") + noise(key, seed))
-    placed = with_positions(weighed, "fits", [F.desc("score"), F.asc_nulls_last(key), F.desc("weight")], "place")
+    # Sorting reads its input twice, so the weights are stored first.
+    weighed = stored(with_computed(docs.select(key, text), text, fields, start, [key]), "weights")
+    placed = with_positions(weighed.withColumn("score", F.col("weight") + noise(key, seed)), "fits", [F.desc("score"), F.asc_nulls_last(key), F.desc("weight")], "place")
     drawn = placed.where("fits").count() * percent // 100
     return placed.select(key, "n_features", "weight", "score", F.when(F.col("fits") & (F.col("place") <= drawn), F.col("place")).alias("rank"))
