@@ -167,6 +167,15 @@ def test_manifest_one_or_three_columns(spark, scratch):
     assert got == [("20190102000000", "11"), ("20190103001500", None)]
 
 
+def test_manifest_fields_keep_their_places(spark, scratch):
+    # Made-up manifest lines: missing first and last fields, and a line cut short.
+    _write(f"{scratch}/three.txt", "007 ab http://h/a\n ab http://h/b\n1 ab \n2 ab\n\n")
+    _write(f"{scratch}/one.txt", "http://h/a\nhttp://h/b c\n")
+    read = lambda name, n: sorted((tuple(r) for r in read_manifest(spark, f"{scratch}/{name}.txt", n).collect()), key=str)
+    assert read("three", 3) == sorted([("007", "ab", "http://h/a"), (None, "ab", "http://h/b"), ("1", "ab", None), ("2", "ab", None)], key=str)
+    assert read("one", 1) == [(None, None, "http://h/a"), (None, None, "http://h/b c")]
+
+
 def test_text_batches_with_backslash_escape(spark, scratch):
     # Made-up text batch in the backslash-escaped convention.
     _write(f"{scratch}/bs/batch_id=20190601000000/part-0.csv",

@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 DEFAULT_CUTOFF = dt.date(2019, 1, 1)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
     """A headerless manifest of ``id hash url`` lines, or of lines holding only a URL.
 
-    Fields are parted by single spaces, so an empty field never shifts the
-    others; it reads as null.  All values stay text, blank lines are skipped.
+    ``columns`` says which: 3 or 1.  Without it each line counts by its own
+    spaces, for files that mix both.  Fields are parted by single spaces, so an
+    empty field never shifts the others; it reads as null.  All values stay
+    text, blank lines are skipped.
     """
+    if columns not in (None, 1, 3):
+        raise ValueError("a manifest has 3 columns or 1")
     fields = F.split("value", " ")
-    whole = F.size(fields) > 1
+    whole = F.size(fields) > 1 if columns is None else F.lit(columns == 3)
+    url = {None: F.element_at(fields, -1), 1: F.col("value"), 3: F.get(fields, F.lit(2))}[columns]
     return (spark.read.text(path).where(F.col("value") != "")
             .select(F.when(whole, F.nullif(F.get(fields, F.lit(0)), F.lit(""))).alias("id"),
                     F.when(whole, F.nullif(F.get(fields, F.lit(1)), F.lit(""))).alias("hash"),
-                    F.nullif(F.element_at(fields, -1), F.lit("")).alias("url")))
+                    F.nullif(url, F.lit("")).alias("url")))
 
 
 def file_name(url) -> F.Column:
