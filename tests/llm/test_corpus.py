@@ -199,26 +199,52 @@ def test_language_model_matches_plain_counts(docs, by_id):
     model = language_model.fit(docs.where("doc_id % 5 <> 0"))
     tokens = {k: [w.lower() for w in words(t)] + ["end"] for k, t in by_id.items()}
     seen = [t for k, t in tokens.items() if k % 5]
-    pairs = Counter(p for t in seen for p in zip(["begin", *t], t))
-    single, after, spread = Counter(w for t in seen for w in t), Counter(), defaultdict(list)
-    for (a, b), n in pairs.items():
-        after[b] += 1
-        spread[a].append(n)
-    off = language_model.discounts([list(pairs.values()).count(k) for k in (1, 2, 3, 4)])
-    low = language_model.discounts([list(after.values()).count(k) for k in (1, 2, 3, 4)])
+    start = ["begin", "begin"]
+    triples = Counter(x for t in seen for x in zip([*start, *t], ["begin", *t], t))
+    pairs, after, single = Counter((b, c) for _, b, c in triples), Counter(), Counter(w for t in seen for w in t)
+    follow = defaultdict(list)
+    for (a, b, c), n in triples.items():
+        follow[a, b].append(n)
+    for (b, c), n in pairs.items():
+        after[c] += 1
+        follow[b].append(n)
+    off, middle, low = (language_model.discounts([list(x.values()).count(k) for k in (1, 2, 3, 4)]) for x in (triples, pairs, after))
     spare = sum(low[min(n, 3)] for n in after.values()) / len(pairs) / (len(single) + 1)
-    alone = lambda w: (after[w] - low[min(after[w], 3)]) / len(pairs) + spare
-    assert sum(map(alone, single)) + spare == pytest.approx(1)
 
-    def chance(a, b):
-        if a not in spread:
-            return alone(b)
-        return (pairs[a, b] - off[min(pairs[a, b], 3)] + sum(off[min(n, 3)] for n in spread[a]) * alone(b)) / sum(spread[a])
+    def blend(n, off, counts, lower):
+        return (n - off[min(n, 3)] + sum(off[min(m, 3)] for m in counts) * lower) / sum(counts) if counts else lower
 
+    def chance(a, b, c):
+        alone = (after[c] - low[min(after[c], 3)]) / len(pairs) + spare
+        return blend(triples[a, b, c], off, follow.get((a, b)), blend(pairs[b, c], middle, follow.get(b), alone))
+
+    for context in (("begin", "begin"), ("w1", "w2"), ("never", "w3"), ("never", "seen")):
+        assert sum(chance(*context, w) for w in [*single, "unknown"]) == pytest.approx(1)
     for r in language_model.with_log_probability(docs, model, carry=["doc_id"]).collect():
         t = tokens[r.doc_id]
         assert r.n_tokens == len(t) and r.n_known == sum(w in single for w in t)
-        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["begin", *t], t)))
+        assert r.base_score == pytest.approx(sum(math.log10((single[w] + 1) / (single.total() + len(single) + 1)) for w in t))
+        assert r.score == pytest.approx(sum(math.log10(chance(*x)) for x in zip([*start, *t], ["begin", *t], t)))
+
+
+def test_counts_of_any_size_are_found_again(scratch):
+    rng = np.random.default_rng(5)
+    key = np.unique(rng.integers(0, 1 << 64, 5000, dtype=np.uint64))
+    count = np.where(rng.random(len(key)) < 0.7, 1, rng.integers(1, 400, len(key)))
+    count[:3] = [255, 1 << 32, 1 << 40]
+    for columns, usual in (([count, count % 3], [1, 1]), ([count, count * 1000], [])):
+        name = language_model.write_counts(f"file://{scratch}", key, columns, usual)
+        table = language_model.map_arrays(f"file://{scratch}", name)
+        wanted = np.append(key[::-1], rng.integers(0, 1 << 64, 100, dtype=np.uint64))
+        found = language_model.find_counts([table], wanted, wanted, 2)
+        assert np.array_equal(found[:, :len(key)], np.stack(columns)[:, ::-1]) and not found[:, len(key):].any()
+
+
+def test_language_model_of_no_texts_scores_all_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    some = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
+    scored = language_model.with_log_probability(some, language_model.fit(none)).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known, r.score) for r in scored] == [(1, 0, 0.0), (3, 0, 0.0)]
 
 
 def test_archives_read_back_with_revisits(spark, scratch):

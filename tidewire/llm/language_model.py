@@ -1,19 +1,24 @@
-"""Scoring texts with a word-pair language model.
+"""Scoring texts with a language model of three words.
 
-The model is interpolated modified Kneser-Ney: counts of word pairs are
-discounted by how often each pair was seen, and the mass taken off is spread
-by how many different words a word follows.  Spark counts the pairs; every
-bucket of words becomes a file of sorted hashes and counts in the shared
-folder.  Workers map these files into memory, so a task reads only the pages
-it needs and all tasks of a machine share them.
+The model is interpolated modified Kneser-Ney.  Counts of word triples are
+discounted, and the mass taken off is spread by a model of pairs, which counts
+how many different words a pair follows; that one is spread likewise by a
+model of single words.  All lower counts follow from the triples, so texts are
+cut into triples once and only these are shuffled, as distinct triples with
+their counts and with words as numbers, small ones for frequent words.
+
+Each bucket of counts becomes a file of sorted hashes in the shared folder.
+Workers map these files into memory, so a task reads only the pages it needs
+and all tasks of a machine share them.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased; every
-text ends with one more token.
+text ends with one more token, and starts behind two tokens that are not
+counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +33,13 @@ from tidewire.llm.words import deal, find_words, mix, slices
 from tidewire.session import run_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-HELD_TOKENS = 6 << 20
+UNKNOWN = np.uint64((1 << 64) - 1)
+HELD_TOKENS = 4 << 20
+# Tokens whose triples one task sorts in memory; the number of buckets follows from it.
+BUCKET_TOKENS = 8 << 20
 FIELDS = ("n_tokens", "n_known", "base_score", "score")
+PART = "bucket int, rows long, data binary, kind string, file string, stats array<long>"
+PART_TYPES = (pa.int32(), pa.int64(), pa.binary(), pa.string(), pa.string(), pa.list_(pa.int64()))
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,65 +48,187 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes(fold_case=True), found.first[1:], END), found.first + np.arange(found.rows + 1)
 
 
-def contexts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The token before each token, or ``BEGIN``."""
-    before = np.append(BEGIN, words[:-1])[:len(words)]
-    before[first[:-1]] = BEGIN
-    return before
+def before(words: np.ndarray, first: np.ndarray, begin: np.uint64) -> np.ndarray:
+    """The token before each token, or ``begin``."""
+    out = np.append(begin, words[:-1])[:len(words)]
+    out[first[:-1]] = begin
+    return out
+
+
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A key for each sequence that continues ``left`` with ``right``."""
+    return mix(mix(left + np.uint64(7)) * np.uint64(3) + right)
+
+
+def sums(key: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row numbers of one row for each distinct key, in key order, and the sums of columns over each."""
+    order = np.argsort(key)
+    begin = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[:len(key)])
+    return order[begin], *(np.add.reduceat(c[order], begin, dtype=np.int64) if len(begin) else c[:0] for c in columns)
+
+
+def in_bucket(key: np.ndarray, buckets: int) -> np.ndarray:
+    return ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
+def by_size(counts: np.ndarray) -> list[np.ndarray]:
+    """Whether each count is 1, 2, or more."""
+    return [counts == 1, counts == 2, counts > 2]
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + words)
+def tally(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def write_array(folder: str, columns: Mapping[str, np.ndarray]) -> str:
-    """Columns one after the other in a new file of ``folder``; returns its name."""
+# Files of counts
+
+
+def write_arrays(folder: str, arrays: Mapping[str, np.ndarray]) -> str:
+    """Arrays of any lengths as a new Arrow file of one row; returns its name."""
     from uuid import uuid4
 
     from pyarrow import fs
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = uuid4().hex
-    with store.open_output_stream(f"{path}/{name}") as out:
-        for column in columns.values():
-            out.write(np.ascontiguousarray(column))
+    row = pa.RecordBatch.from_arrays([pa.LargeListArray.from_arrays([0, len(a)], pa.array(a)) for a in arrays.values()], names=list(arrays))
+    with store.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, row.schema) as file:
+        file.write_batch(row)
     return name
 
 
-def map_array(folder: str, name: str, rows: int, types: Mapping[str, str]) -> dict[str, np.ndarray]:
-    """The columns of a file as memory-mapped arrays.
+def map_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory.
 
     A file in a store that cannot be mapped is copied to an unnamed local file
     first, which goes when the task ends.
     """
     from shutil import copyfileobj
-    from tempfile import TemporaryFile
+    from tempfile import NamedTemporaryFile
 
     from pyarrow import fs
-    if not rows:
-        return {c: np.empty(0, dtype=t) for c, t in types.items()}
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        whole = np.memmap(f"{path}/{name}", dtype=np.uint8, mode="r")
+        whole = pa.memory_map(f"{path}/{name}")
     else:
-        with TemporaryFile() as local, store.open_input_stream(f"{path}/{name}") as remote:
+        with NamedTemporaryFile() as local, store.open_input_stream(f"{path}/{name}") as remote:
             copyfileobj(remote, local)
             local.flush()
-            whole = np.memmap(local, dtype=np.uint8, mode="r")
-    out, at = {}, 0
-    for column, kind in types.items():
-        size = np.dtype(kind).itemsize * rows
-        out[column] = whole[at:at + size].view(kind)
-        at += size
+            whole = pa.memory_map(local.name)
+    row = pa.ipc.open_file(whole).get_batch(0)
+    return {c: row.column(c).values.to_numpy() for c in row.schema.names}
+
+
+def _sorted_keys(key: np.ndarray, into: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Sorted keys, and their order.
+
+    Of each key the low half is kept; its leading bits name one of the bins,
+    of about eight keys each, whose offsets are stored.
+    """
+    bits = max(len(key) // 8, 1).bit_length() - 1
+    bins = (key >> np.uint64(32)) >> np.uint64(32 - bits)
+    order = np.lexsort((key.astype("<u4"), bins))
+    starts = np.searchsorted(bins[order], np.arange((1 << bits) + 1, dtype=np.uint64))
+    return {f"{into}_bins": starts.astype("<i8"), f"{into}_keys": key[order].astype("<u4")}, order
+
+
+def write_counts(folder: str, key: np.ndarray, columns: Sequence[np.ndarray], usual: Sequence[int]) -> str:
+    """A table of distinct keys with 64-bit counts.
+
+    Rows that hold just the ``usual`` counts are stored as keys alone.  The
+    other counts take one byte each, and those above 254 a list of their own.
+    """
+    plain = np.all([c == u for c, u in zip(columns, usual)], axis=0) if usual else np.zeros(len(key), dtype=bool)
+    out, _ = _sorted_keys(key[plain], "usual")
+    keys, order = _sorted_keys(key[~plain], "other")
+    out |= keys | {"usual": np.array(usual, dtype="<i8")}
+    for i, column in enumerate(columns):
+        column = column[~plain][order]
+        large = np.flatnonzero(column > 254)
+        if len(large) * 8 > len(column):
+            out |= {f"{i}": column.astype(np.min_scalar_type(int(column.max()))), f"{i}_at": large[:0], f"{i}_large": column[:0]}
+        else:
+            out |= {f"{i}": np.minimum(column, 255).astype("u1"), f"{i}_at": large, f"{i}_large": column[large]}
+    return write_arrays(folder, out)
+
+
+def _places(table: dict[str, np.ndarray], part: str, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a table holds, and the places of those, by binary search within their bins."""
+    bins, keys = table[f"{part}_bins"], table[f"{part}_keys"]
+    if not len(keys):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    bits = (len(bins) - 1).bit_length() - 1
+    own, wanted = ((key >> np.uint64(32)) >> np.uint64(32 - bits)).astype(np.int64), key.astype("<u4")
+    low, end = bins[own], bins[own + 1]
+    high = end
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = np.minimum((low + high) >> 1, len(keys) - 1)
+        less = (low < high) & (keys[middle] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, np.maximum(middle, low))
+    hit = np.flatnonzero((low < end) & (keys[np.minimum(low, len(keys) - 1)] == wanted))
+    return hit, low[hit]
+
+
+def find_counts(tables: Sequence[dict[str, np.ndarray] | None], by: np.ndarray, key: np.ndarray, columns: int) -> np.ndarray:
+    """The counts of some keys, which lie in the buckets of ``by``: one row a column, 0 where unknown."""
+    out = np.zeros((columns, len(key)), dtype=np.int64)
+    for b, rows in deal(in_bucket(by, len(tables)), len(tables)):
+        if tables[b] is None:
+            continue
+        hit, _ = _places(tables[b], "usual", key[rows])
+        out[:, rows[hit]] = tables[b]["usual"][:, None] if len(hit) else 0
+        hit, at = _places(tables[b], "other", key[rows])
+        for i in range(columns):
+            value = tables[b][f"{i}"][at].astype(np.int64)
+            listed = tables[b][f"{i}_at"]
+            if len(listed):
+                large = np.flatnonzero(value == 255)
+                value[large] = tables[b][f"{i}_large"][np.searchsorted(listed, at[large])]
+            out[i, rows[hit]] = value
     return out
 
 
-PAIR = {"key": "<u8", "count": "<u4"}
-CONTEXT = {"key": "<u8", "count": "<u8", "once": "<u4", "twice": "<u4", "more": "<u4"}
-WORD = {"key": "<u8", "count": "<u8", "follows": "<u4"}
+# Rows between tasks
 
 
-def discounts(n: list[int]) -> np.ndarray:
+def _part(bucket: int, rows: int = 0, data: bytes | None = None, kind: str | None = None, file: str | None = None,
+          stats: Sequence[int] = ()) -> pa.RecordBatch:
+    values = (bucket, rows, data, kind, file, list(stats))
+    return pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(values, PART_TYPES)],
+                                      names=["bucket", "rows", "data", "kind", "file", "stats"])
+
+
+def _send(bucket: np.ndarray, buckets: int, order_by: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Columns of whole numbers for each bucket, equal bytes side by side so that they compress well."""
+    for b, rows in deal(bucket, buckets):
+        rows = rows[np.argsort(order_by[rows])]
+        planes = np.stack([c[rows].astype("<u8") for c in columns]).view("u1").reshape(len(columns), len(rows), 8).transpose(0, 2, 1)
+        yield _part(b, len(rows), pa.compress(planes.tobytes(), codec="zstd", asbytes=True))
+
+
+def _received(batches: Iterator[pa.RecordBatch], columns: int, passed: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with its columns; notes on finished files are added to ``passed``."""
+    held: dict[int, list[tuple[int, bytes]]] = {}
+    for batch in batches:
+        done = batch.filter(batch.column(4).is_valid())
+        if done.num_rows:
+            passed.append(done)
+        for bucket, rows, data in zip(*(c.to_pylist() for c in batch.columns[:3])):
+            if data is not None:
+                held.setdefault(bucket, []).append((rows, data))
+    for bucket in list(held):
+        parts = []
+        for rows, data in held.pop(bucket):
+            planes = np.frombuffer(pa.decompress(data, decompressed_size=rows * columns * 8, codec="zstd"), dtype="u1")
+            parts.append(np.ascontiguousarray(planes.reshape(columns, 8, rows).transpose(0, 2, 1)).view("<u8")[..., 0])
+        yield bucket, np.concatenate(parts, axis=1)
+
+
+# The model
+
+
+def discounts(n: Sequence[int]) -> np.ndarray:
     """What is taken off counts of 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4.
 
     Where a small corpus lacks one of these, half of each count is taken.
@@ -111,124 +243,131 @@ def discounts(n: list[int]) -> np.ndarray:
 class Model:
     """Where the counts lie, and their totals.
 
-    ``files`` names the file and row number of each table and bucket.
-    ``pairs`` and ``followers`` say how many pairs were seen 1 to 4 times, and
-    how many words follow 1 to 4 different words.
+    ``files`` names the file of each bucket by kind of table: ``word`` (count
+    and rank of each word), ``triple``, ``context`` (of each pair that others
+    follow), ``pair`` and ``lower`` (of each word, as second word of a pair
+    and as first).  ``tallies`` says how many triples were seen 1 to 4 times,
+    and how many pairs and words follow 1 to 4 different words.
     """
 
     folder: str
-    buckets: int
-    files: dict[tuple[str, int], tuple[str, int]]
-    pairs: list[int]
-    followers: list[int]
+    files: dict[str, list[str | None]]
+    tallies: dict[str, list[int]]
     tokens: int
     words: int
-    pair_types: int
+    pairs: int
+
+    def open(self, kind: str) -> list[dict[str, np.ndarray] | None]:
+        return [name and map_arrays(self.folder, name) for name in self.files[kind]]
+
 
+def _files(found: list, kind: str, buckets: int) -> tuple[list[str | None], np.ndarray]:
+    """The file of each bucket, and the sum of their statistics."""
+    rows = [r for r in found if r.kind == kind]
+    names = {r.bucket: r.file for r in rows}
+    return [names.get(b) for b in range(buckets)], np.sum([r.stats for r in rows] or [[0] * 5], axis=0)
 
-def _sums(order_by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, and the sums of columns over each."""
-    order = np.argsort(order_by, kind="stable")
-    keys = order_by[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    return keys[begin], *(np.add.reduceat(c[order], begin) if len(begin) else c[:0] for c in columns)
+
+def word_numbers(tables: Sequence[dict[str, np.ndarray] | None], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each distinct word, ``UNKNOWN`` where the model lacks it, and its count."""
+    count, rank = find_counts(tables, words, words, 2)
+    number = rank.astype("<u8") * np.uint64(len(tables)) + in_bucket(words, len(tables)).astype("<u8")
+    return np.where(count > 0, number, UNKNOWN), count
 
 
 def fit(docs: DataFrame, text: str = "text") -> Model:
-    """Count the pairs of all texts and write the model below the shared checkpoint folder."""
+    """Count the triples of all texts and write the model below the shared checkpoint folder."""
     spark = docs.sparkSession
-    folder, buckets = run_dir(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, word_buckets = run_dir(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     if "://" not in folder and not folder.startswith("file:"):
         folder = "file://" + folder
-    schema = "bucket int, name string, rows long, stats array<long>, a binary, b binary, c binary, d binary"
-    names = ["bucket", "name", "rows", "stats", "a", "b", "c", "d"]
-    types = [pa.int32(), pa.string(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
-
-    def dealt(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        for b, rows in deal((key % np.uint64(buckets)).astype(np.int64), buckets):
-            yield b, key[rows], [c[rows] for c in columns]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            before, words = (np.concatenate(x) for x in zip(*found))
-            half = np.uint64(32)
-            order = np.argsort((before >> half << half) | (words >> half))
-            before, words = before[order], words[order]
-            begin = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (words[1:] != words[:-1])))
-            many = np.diff(np.append(begin, len(words))).astype("<u4")
-            out = []
-            for b, before, (words, many) in dealt(before[begin], words[begin], many):
-                starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-                sizes = np.diff(np.append(starts, len(before))).astype("<u4")
-                out.append((b, None, None, None, before[starts].tobytes(), sizes.tobytes(), words.tobytes(), many.tobytes()))
-            return table(out)
 
+    def token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens and row offsets of texts, a bounded number of tokens at once."""
         found, size = [], 0
         for batch in batches:
             for part in slices(batch, text):
-                words, first = tokens(part.column(0))
-                found.append((contexts(words, first), words))
-                size += len(words)
-                if size > HELD_TOKENS:
-                    yield packed(found)
+                found.append(part.column(0))
+                size += part.column(0).nbytes
+                if size > 4 * HELD_TOKENS:
+                    yield tokens(pa.chunked_array(found))
                     found, size = [], 0
-        if size:
-            yield packed(found)
+        if found:
+            yield tokens(pa.chunked_array(found))
 
-    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple]] = {}
-        for batch in batches:
-            for bucket, *row in zip(batch.column(0).to_pylist(), *batch.columns[4:]):
-                before, sizes, words, many = (np.frombuffer(x.as_buffer(), dtype=t) for x, t in zip(row, ("<u8", "<u4", "<u8", "<u4")))
-                held.setdefault(bucket, []).append((np.repeat(before, sizes), words, many))
-        for bucket in list(held):
-            before, words, many = (np.concatenate(x) for x in zip(*held.pop(bucket)))
-            key = pair_keys(before, words)
-            order = np.argsort(key)
-            key, before, words, many = key[order], before[order], words[order], many[order]
-            begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            many = np.add.reduceat(many, begin, dtype=np.int64)
-            key, before, words = key[begin], before[begin], words[begin]
-            stats = [int((many == k).sum()) for k in (1, 2, 3, 4)]
-            name = write_array(folder, {"key": key, "count": many.astype("<u4")})
-            yield table([(bucket, f"pair {bucket} {name}", len(key), stats, None, None, None, None)])
-            context = _sums(before, many, (many == 1).astype("<u4"), (many == 2).astype("<u4"), (many > 2).astype("<u4"))
-            name = write_array(folder, dict(zip(CONTEXT, (c.astype(t) for c, t in zip(context, CONTEXT.values())))))
-            yield table([(bucket, f"context {bucket} {name}", len(context[0]), [], None, None, None, None)])
-            word = _sums(words, many, np.ones(len(words), dtype="<u4"))
-            yield table([(b, None, None, None, key.tobytes(), total.astype("<u4").tobytes(), follows.astype("<u4").tobytes(), None)
-                         for b, key, (total, follows) in dealt(*word)])
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, first in token_runs(batches):
+            which, distinct = pd.factorize(words)
+            distinct, count = np.append(distinct, BEGIN), np.append(np.bincount(which, minlength=len(distinct)), len(first) - 1)
+            yield from _send(in_bucket(mix(distinct), word_buckets), word_buckets, distinct, mix(distinct), count)
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple]] = {}
-        for batch in batches:
-            done = batch.filter(batch.column(1).is_valid())
-            if done.num_rows:
-                yield done
-            for bucket, *row in zip(batch.column(0).to_pylist(), *batch.columns[4:7]):
-                if row[0].is_valid:
-                    held.setdefault(bucket, []).append(tuple(np.frombuffer(x.as_buffer(), dtype=t) for x, t in zip(row, ("<u8", "<u4", "<u4"))))
-        for bucket in list(held):
-            key, total, follows = (np.concatenate(x) for x in zip(*held.pop(bucket)))
-            key, total, follows = _sums(key, total.astype(np.int64), follows.astype(np.int64))
-            name = write_array(folder, {"key": key, "count": total.astype("<u8"), "follows": follows.astype("<u4")})
-            stats = [int((follows == k).sum()) for k in (1, 2, 3, 4)] + [int(total.sum()), int(follows.sum())]
-            yield table([(bucket, f"word {bucket} {name}", len(key), stats, None, None, None, None)])
-
-    found = (docs.select(text).mapInArrow(count, schema).repartition(buckets, "bucket").mapInArrow(store_pairs, schema)
-             .repartition(buckets, "bucket").mapInArrow(store_words, schema).select("name", "rows", "stats").collect())
-    files, stats = {}, {"pair": np.zeros(4), "word": np.zeros(6), "context": np.zeros(0)}
-    words = 0
-    for row in found:
-        kind, bucket, name = row.name.split(" ")
-        files[kind, int(bucket)] = name, row.rows
-        stats[kind] = stats[kind] + np.array(row.stats, dtype=float)
-        words += row.rows * (kind == "word")
-    pairs, others = [int(x) for x in stats["pair"]], [int(x) for x in stats["word"]]
-    return Model(folder, buckets, files, pairs, others[:4], others[4], words, others[5])
+        for bucket, (key, count) in _received(batches, 2, []):
+            one, count = sums(key, count)
+            rank = np.empty(len(one), dtype=np.int64)
+            rank[np.argsort(-count)] = np.arange(len(one))
+            real = count[key[one] != mix(np.array([BEGIN]))]
+            yield _part(bucket, kind="word", file=write_counts(folder, key[one], (count, rank), ()), stats=[len(real), int(real.sum()), 0, 0, 0])
+
+    found = docs.select(text).mapInArrow(count_words, PART).repartition(word_buckets, "bucket").mapInArrow(store_words, PART)
+    words, (n_words, n_tokens, *_) = _files(found.select("bucket", "kind", "file", "stats").collect(), "word", word_buckets)
+    model = Model(folder, {"word": words}, {}, int(n_tokens), int(n_words), 0)
+    buckets = max(word_buckets, -(-model.tokens // BUCKET_TOKENS))
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = model.open("word")
+        begin = word_numbers(tables, mix(np.array([BEGIN])))[0][0]
+        for words, first in token_runs(batches):
+            which, distinct = pd.factorize(words)
+            third = word_numbers(tables, mix(distinct))[0][which]
+            second = before(third, first, begin)
+            one, count = sums(joined(joined(before(second, first, begin), second), third), np.ones(len(third), dtype=np.int64))
+            a, b, c = before(second, first, begin)[one], second[one], third[one]
+            yield from _send(in_bucket(joined(a, b), buckets), buckets, a << np.uint64(32) | b, a, b, c, count)
+
+    def store_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (a, b, c, count) in _received(batches, 4, []):
+            context = joined(a, b)
+            key = joined(context, c)
+            one, count = sums(key, count)
+            yield _part(bucket, kind="triple", file=write_counts(folder, key[one], [count], [1]), stats=[*tally(count), len(one)])
+            context, b, c = context[one], b[one], c[one]
+            each, *totals = sums(context, count, *by_size(count))
+            yield _part(bucket, kind="context", file=write_counts(folder, context[each], totals, [1, 1, 0, 0]), stats=[0] * 5)
+            pair = joined(b, c)
+            each, follows = sums(pair, np.ones(len(pair), dtype=np.int64))
+            yield from _send(in_bucket(pair[each], buckets), buckets, b[each], b[each], c[each], follows)
+
+    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[pa.RecordBatch] = []
+        for bucket, (b, c, follows) in _received(batches, 3, done):
+            pair = joined(b, c)
+            one, follows = sums(pair, follows)
+            yield _part(bucket, kind="pair", file=write_counts(folder, pair[one], [follows], [1]), stats=[*tally(follows), len(one)])
+            first, *totals = sums(b[one], follows, *by_size(follows))
+            last, pairs = sums(c[one], np.ones(len(one), dtype=np.int64))
+            word = np.append(b[one][first], c[one][last])
+            columns = [np.append(np.zeros(len(first), dtype=np.int64), pairs), *(np.append(t, np.zeros(len(last), dtype=np.int64)) for t in totals)]
+            yield from _send(in_bucket(mix(word), buckets), buckets, word, word, *columns)
+        yield from done
+
+    def store_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[pa.RecordBatch] = []
+        for bucket, (word, *columns) in _received(batches, 6, done):
+            one, *columns = sums(word, *columns)
+            yield _part(bucket, kind="lower", file=write_counts(folder, mix(word[one]), columns, [1, 1, 1, 0, 0]), stats=[*tally(columns[0]), 0])
+        yield from done
+
+    found = docs.select(text).mapInArrow(count_triples, PART)
+    for step in (store_triples, store_pairs, store_lower):
+        found = found.repartition(buckets, "bucket").mapInArrow(step, PART)
+    rows = found.where("file is not null").select("bucket", "kind", "file", "stats").collect()
+    for kind in ("triple", "context", "pair", "lower"):
+        model.files[kind], stats = _files(rows, kind, buckets)
+        model.tallies[kind] = [int(n) for n in stats[:4]]
+        if kind == "pair":
+            model.pairs = int(stats[4])
+    return model
 
 
 def with_log_probability(docs: DataFrame, model: Model, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -239,48 +378,39 @@ def with_log_probability(docs: DataFrame, model: Model, text: str = "text", carr
     ``n_known`` counts the tokens seen in fitting.  A null or empty text has
     the end token alone.
     """
-    folder, buckets, files = model.folder, model.buckets, model.files
-    off, lower_off = discounts(model.pairs), discounts(model.followers)
-    n_tokens, n_words, pair_types = model.tokens, model.words, max(model.pair_types, 1)
-    # Mass taken off the followers' counts goes to all words and one unknown word alike.
-    ones, twos = model.followers[:2]
-    spare = (lower_off[1] * ones + lower_off[2] * twos + lower_off[3] * (n_words - ones - twos)) if n_words else 1.0
-    floor = spare / pair_types / (n_words + 1)
+    triple_off, pair_off, word_off = (discounts(model.tallies[kind]) for kind in ("triple", "pair", "lower"))
+    n_tokens, n_words, n_pairs = model.tokens, model.words, max(model.pairs, 1)
+    # Mass taken off single words goes to all words and one unknown word alike.
+    ones, twos = model.tallies["lower"][:2]
+    spare = (word_off[1] * ones + word_off[2] * twos + word_off[3] * (n_words - ones - twos)) if n_words else 1.0
+    floor = spare / n_pairs / (n_words + 1)
 
     def start() -> Callable:
-        tables = {kind: [map_array(folder, *files.get((kind, b), ("", 0)), layout) for b in range(buckets)]
-                  for kind, layout in (("pair", PAIR), ("context", CONTEXT), ("word", WORD))}
-
-        def find(kind: str, by: np.ndarray, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
-            """Columns of a table for some keys, which lie in the buckets of ``by``; 0 where unknown."""
-            out = [np.zeros(len(keys)) for _ in columns]
-            for b, rows in deal((by % np.uint64(buckets)).astype(np.int64), buckets):
-                table = tables[kind][b]
-                if not len(table["key"]):
-                    continue
-                at = np.minimum(np.searchsorted(table["key"], keys[rows]), len(table["key"]) - 1)
-                hit = table["key"][at] == keys[rows]
-                for values, column in zip(out, columns):
-                    values[rows[hit]] = table[column][at[hit]]
-            return out
-
-        def taken(count: np.ndarray, off: np.ndarray) -> np.ndarray:
-            return count - off[np.minimum(count, 3).astype(np.int64)]
+        tables = {kind: model.open(kind) for kind in model.files}
+        begin = word_numbers(tables["word"], mix(np.array([BEGIN])))[0][0]
+
+        def blend(count: np.ndarray, off: np.ndarray, totals: np.ndarray, lower: np.ndarray) -> np.ndarray:
+            """Discounted share of each count in its context, and the context's spare mass spread by ``lower``."""
+            total, once, twice, more = totals
+            share = count - off[np.minimum(count, 3)] + (once * off[1] + twice * off[2] + more * off[3]) * lower
+            return np.where(total > 0, share / np.maximum(total, 1), lower)
 
         def compute(column: pa.Array) -> list[pa.Array]:
             words, first = tokens(column)
             which, distinct = pd.factorize(words)
-            seen, follows = find("word", distinct, distinct, "count", "follows")
-            total, once, twice, more = find("context", distinct, distinct, "count", "once", "twice", "more")
-            begin = find("context", np.array([BEGIN]), np.array([BEGIN]), "count", "once", "twice", "more")
-            alone = taken(follows, lower_off) / pair_types + floor
-            before = np.append(0, which[:-1] + 1)
-            before[first[:-1]] = 0
-            total = np.append(begin[0], total)[before]
-            spread = np.append(begin[1] * off[1] + begin[2] * off[2] + begin[3] * off[3], once * off[1] + twice * off[2] + more * off[3])[before]
-            left = np.append(BEGIN, distinct)[before]
-            pair, = find("pair", left, pair_keys(left, words), "count")
-            chance = np.where(total > 0, (taken(pair, off) + spread * alone[which]) / np.maximum(total, 1), alone[which])
+            number, seen = word_numbers(tables["word"], mix(distinct))
+            third = number[which]
+            second = before(third, first, begin)
+            # The word before each word, as a row of the distinct words; the last row stands for the start of a text.
+            last = np.append(len(distinct), which[:-1])[:len(which)]
+            last[first[:-1]] = len(distinct)
+            key = mix(np.append(number, begin))
+            follows, *totals = find_counts(tables["lower"], key, key, 5)
+            alone = (follows - word_off[np.minimum(follows, 3)])[:-1] / n_pairs + floor
+            pair, context = joined(second, third), joined(before(second, first, begin), second)
+            chance = blend(find_counts(tables["pair"], pair, pair, 1)[0], pair_off, np.stack(totals)[:, last], alone[which])
+            chance = blend(find_counts(tables["triple"], context, joined(context, third), 1)[0], triple_off,
+                           find_counts(tables["context"], context, context, 4), chance)
             base = np.log10((seen + 1) / (n_tokens + n_words + 1))[which]
             row_sums = lambda x: np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0]
             return [pa.array(np.diff(first)), pa.array(row_sums((seen > 0).astype(np.int64)[which])),
