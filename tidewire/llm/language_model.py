@@ -68,7 +68,8 @@ def sums(key: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def in_bucket(key: np.ndarray, buckets: int) -> np.ndarray:
-    return ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    """The bucket of each key, in few bytes, which sort faster."""
+    return ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
 
 def by_size(counts: np.ndarray) -> list[np.ndarray]:
@@ -128,8 +129,8 @@ def _sorted_keys(key: np.ndarray, into: str) -> tuple[dict[str, np.ndarray], np.
     """
     bits = max(len(key) // 8, 1).bit_length() - 1
     bins = (key >> np.uint64(32)) >> np.uint64(32 - bits)
-    order = np.lexsort((key.astype("<u4"), bins))
-    starts = np.searchsorted(bins[order], np.arange((1 << bits) + 1, dtype=np.uint64))
+    order = np.argsort(bins << np.uint64(32) | key & np.uint64(0xFFFFFFFF))
+    starts = np.append(0, np.cumsum(np.bincount(bins.astype(np.int64), minlength=1 << bits)))
     return {f"{into}_bins": starts.astype("<i8"), f"{into}_keys": key[order].astype("<u4")}, order
 
 
@@ -177,7 +178,9 @@ def find_counts(tables: Sequence[dict[str, np.ndarray] | None], by: np.ndarray,
         if tables[b] is None:
             continue
         hit, _ = _places(tables[b], "usual", key[rows])
-        out[:, rows[hit]] = tables[b]["usual"][:, None] if len(hit) else 0
+        if len(hit):
+            out[:, rows[hit]] = tables[b]["usual"][:, None]
+            rows = np.delete(rows, hit)
         hit, at = _places(tables[b], "other", key[rows])
         for i in range(columns):
             value = tables[b][f"{i}"][at].astype(np.int64)
@@ -200,11 +203,17 @@ def _part(bucket: int, rows: int = 0, data: bytes | None = None, kind: str | Non
 
 
 def _send(bucket: np.ndarray, buckets: int, order_by: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Columns of whole numbers for each bucket, equal bytes side by side so that they compress well."""
+    """Columns of whole numbers for each bucket.
+
+    The first bytes of all numbers lie side by side, then the second ones, so
+    that they compress well; leading bytes that all numbers lack are left out.
+    """
     for b, rows in deal(bucket, buckets):
         rows = rows[np.argsort(order_by[rows])]
-        planes = np.stack([c[rows].astype("<u8") for c in columns]).view("u1").reshape(len(columns), len(rows), 8).transpose(0, 2, 1)
-        yield _part(b, len(rows), pa.compress(planes.tobytes(), codec="zstd", asbytes=True))
+        sent = np.stack([c[rows].astype("<u8") for c in columns])
+        width = max(-(-int(sent.max()).bit_length() // 8), 1)
+        planes = [np.ascontiguousarray(sent.view("u1")[:, i::8]) for i in range(width)]
+        yield _part(b, len(rows), bytes([width]) + pa.compress(np.stack(planes), codec="zstd", asbytes=True))
 
 
 def _received(batches: Iterator[pa.RecordBatch], columns: int, passed: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -220,8 +229,11 @@ def _received(batches: Iterator[pa.RecordBatch], columns: int, passed: list[pa.R
     for bucket in list(held):
         parts = []
         for rows, data in held.pop(bucket):
-            planes = np.frombuffer(pa.decompress(data, decompressed_size=rows * columns * 8, codec="zstd"), dtype="u1")
-            parts.append(np.ascontiguousarray(planes.reshape(columns, 8, rows).transpose(0, 2, 1)).view("<u8")[..., 0])
+            planes = np.frombuffer(pa.decompress(data[1:], decompressed_size=rows * columns * data[0], codec="zstd"), dtype="u1")
+            part = np.zeros((columns, rows), dtype="<u8")
+            for i, plane in enumerate(planes.reshape(data[0], columns, rows)):
+                part.view("u1")[:, i::8] = plane
+            parts.append(part)
         yield bucket, np.concatenate(parts, axis=1)
 
 
