@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewire.schemas import EVENT_COLUMNS, MENTION_COLUMNS, NEWS, with_batch
 from tidewire.sources import batches, published, raw
 from tidewire.sources.manifest import read_manifest, select_files
+from tidewire.sources.serving import ParquetServingStore
 
 
 def _write(path: str, text: str) -> None:
@@ -189,3 +191,70 @@ def test_texts_like_the_null_mark_survive_text_batches(spark, scratch):
     rows = [("\\N", None, 20190601, "\\\\N", "20190601000000"), ("u", "N", 20190601, "\\N\n", "20190601000000")]
     batches.write_batches(spark.createDataFrame(rows, with_batch(NEWS)), scratch, fmt="csv")
     assert sorted(map(tuple, batches.read_batches(spark, scratch, NEWS, fmt="csv").collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_publications_at_once_get_different_versions(spark, scratch, monkeypatch):
+    # The second starts while the first has not listed its versions yet.
+    whole, found = published.claim_versions, []
+
+    def claim(*args):
+        mine = whole(*args)
+        if not found:
+            found.append(None)
+            found[0] = [r.version for r in published.publish(spark, scratch, _tables(spark, {"B1": 1, "B2": 1})).collect()]
+        return mine
+
+    monkeypatch.setattr(published, "claim_versions", claim)
+    first = published.publish(spark, scratch, _tables(spark, {"B3": 2, "B4": 1})).collect()
+    assert [r.version for r in first] == [1, 2] and found == [[3, 4]]
+    assert sorted((r.version, r.batch_id) for r in published.read_versions(spark, scratch).collect()) == [(1, "B3"), (2, "B4"), (3, "B1"), (4, "B2")]
+
+
+def test_serving_tables_stay_readable_when_a_write_fails(spark, scratch):
+    store = ParquetServingStore(spark, scratch)
+    rows = lambda *found: spark.createDataFrame(list(found), "country_code string, total long")
+    read = lambda: sorted(map(tuple, store.read("top_events").collect()))
+    store.write("top_events", rows(("A", 1)))
+    broken = rows(("B", 2)).withColumn("total", F.raise_error(F.lit("made to fail")).cast("long"))
+    begun = store.read("top_events")
+    for _ in range(2):
+        with pytest.raises(Exception, match="made to fail"):
+            store.write("top_events", broken)
+        assert read() == [("A", 1)]
+    store.write("top_events", rows(("C", 3)))
+    assert read() == [("C", 3)] and begun.count() == 1
+    # A table may be rewritten from itself.
+    store.write("top_events", store.read("top_events").withColumn("total", F.col("total") + 1))
+    assert read() == [("C", 4)]
+
+
+def test_serving_partitions_are_replaced_alone(spark, scratch):
+    store = ParquetServingStore(spark, scratch)
+
+    def write(found, parts=None):
+        rows = [(i, total, month, 0, "01", int(month)) for i, (month, total) in enumerate(found)]
+        store.write("top_mentions", spark.createDataFrame(rows, store_schema), partition_by="year_month", parts=parts)
+
+    def read():
+        return sorted((r.year_month, r.total) for r in store.read("top_mentions").collect())
+
+    def files(month):
+        return {r[0] for r in store.read("top_mentions").where(F.col("year_month") == month).select(F.input_file_name()).collect()}
+
+    store_schema = "globaleventid long, total long, year_month string, avg_tone long, event_code string, year_month_int int"
+    assert not store.replaces_parts("top_mentions")
+    write([("201901", 1), ("201902", 2), ("201903", 3)])
+    assert store.replaces_parts("top_mentions")
+    kept = files("201901")
+    write([("201902", 20), ("201904", 40)], ["201902", "201904", "201905"])
+    assert read() == [("201901", 1), ("201902", 20), ("201903", 3), ("201904", 40)]
+    write([("201902", 21)], ["201902", "201903"])
+    assert read() == [("201901", 1), ("201902", 21), ("201904", 40)]
+    write([("201903", 5)], ["201903", "201902"])
+    assert read() == [("201901", 1), ("201903", 5), ("201904", 40)] and files("201901") == kept
+    write([("201902", 7)])
+    assert read() == [("201902", 7)]
+    write([("201902", 8)], ["201902"])
+    assert read() == [("201902", 8)]
+    write([], ["201902"])
+    assert read() == []

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators import categories, channels, countries, links, mentions, words
@@ -66,22 +66,22 @@ def gather(spark: SparkSession, events: DataFrame, mentions_df: DataFrame, page_
 
     Events get their URL key, mentions are landed unchanged, and news holds
     the extracted text of each distinct link (null when the fetch failed or
-    left nothing).  Each table's copy of the batch is replaced.
+    left nothing).  Each table's copy of the batch is replaced, and its rows are
+    counted as they are written.
     """
     paths = enriched_paths(out)
     ev = events.where(F.col("batch_id") == batch_id)
     mt = mentions_df.where(F.col("batch_id") == batch_id)
-    batches.write_batch(links.with_url_key(ev), paths["events"], batch_id, fmt)
-    batches.write_batch(mt, paths["mentions"], batch_id, fmt)
+    rows = F.count(F.lit(1)).alias("rows")
+    counts = {name: Observation() for name in paths}
+    batches.write_batch(links.with_url_key(ev).observe(counts["events"], rows), paths["events"], batch_id, fmt)
+    batches.write_batch(mt.observe(counts["mentions"], rows), paths["mentions"], batch_id, fmt)
     stored_events = batches.read_batches(spark, paths["events"], enriched_schemas()["events"], fmt, [batch_id])
-    batches.write_batch(news_rows(stored_events, page_texts), paths["news"], batch_id, fmt)
-
-    schemas = enriched_schemas()
-    news = batches.read_batches(spark, paths["news"], schemas["news"], fmt, [batch_id])
-    stored_mentions = batches.read_batches(spark, paths["mentions"], schemas["mentions"], fmt, [batch_id])
-    counts = news.agg(F.count(F.lit(1)).alias("links"), F.count("NewsText").alias("texts")).first()
-    result = GatherResult(batch_id, stored_events.count(), stored_mentions.count(),
-                          int(counts["links"]), int(counts["texts"]), news)
+    found = news_rows(stored_events, page_texts).observe(counts["news"], rows, F.count("NewsText").alias("texts"))
+    batches.write_batch(found, paths["news"], batch_id, fmt)
+    news = batches.read_batches(spark, paths["news"], enriched_schemas()["news"], fmt, [batch_id])
+    result = GatherResult(batch_id, *(counts[name].get["rows"] for name in ("events", "mentions", "news")),
+                          counts["news"].get["texts"], news)
     log.info("batch %s: %d events, %d mentions, %d links, %d texts", batch_id,
              result.events, result.mentions, result.links, result.texts)
     return result
