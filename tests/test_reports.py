@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_matches_sql
-from tidewire.plans import reports, runs
+from tidewire.plans import coverage, reports, runs
 
 CASES = [
     ("country_role_counts", reports.country_role_counts, reports.COUNTRY_ROLE_COUNTS_SQL),
@@ -41,6 +41,10 @@ CASES = [
     ("full_rankings", reports.full_rankings, reports.FULL_RANKINGS_SQL),
     ("theme_trends", reports.theme_trends, reports.THEME_TRENDS_SQL),
     ("category_words", reports.category_words, reports.CATEGORY_WORDS_SQL),
+    ("source_leads", coverage.source_leads, coverage.SOURCE_LEADS_SQL),
+    ("event_dossiers", coverage.event_dossiers, coverage.EVENT_DOSSIERS_SQL),
+    ("news_surges", coverage.news_surges, coverage.NEWS_SURGES_SQL),
+    ("feed_gaps", coverage.feed_gaps, coverage.FEED_GAPS_SQL),
     ("serving_query", runs.serving_query, runs.SERVING_QUERY_SQL),
     ("manifest_select", runs.manifest_select, runs.MANIFEST_SELECT_SQL),
     ("latest_batch", runs.latest_batch, runs.LATEST_BATCH_SQL),

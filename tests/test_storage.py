@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewire.schemas import EVENT_COLUMNS, MENTION_COLUMNS, NEWS, with_batch
-from tidewire.sources import batches, published, raw
+from tidewire.sources import archives, batches, published, raw
 from tidewire.sources.manifest import read_manifest, select_files
 from tidewire.sources.serving import ParquetServingStore
 
@@ -258,3 +260,25 @@ def test_serving_partitions_are_replaced_alone(spark, scratch):
     assert read() == [("201902", 8)]
     write([], ["201902"])
     assert read() == []
+
+
+def test_archives_land_their_first_member_and_a_report(spark, scratch):
+    # Archives made up for the test: lines, nothing, and a file that is no archive.
+    def zipped(name, text):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as archive:
+            archive.writestr(name, text)
+            archive.writestr("second", "not landed")
+        return bytearray(data.getvalue())
+
+    export, empty, broken = "20190601000000.export.CSV.zip", "20190601001500.gkg.csv.zip", "20190601000000.mentions.CSV.zip"
+    rows = spark.createDataFrame([(export, zipped("e", "1\ta\r\n\n2\t\u00fc\n")), (empty, zipped("g", "")), (broken, bytearray(b"PK"))],
+                                 "archive string, content binary")
+
+    def land(some):
+        return sorted((r.archive, r.member, r.batch_id, r.lines, (r.error or "")[:10]) for r in archives.land(spark, some, scratch).collect())
+
+    want = [(export, "e", "20190601000000", 3, ""), (broken, None, "20190601000000", 0, "BadZipFile"), (empty, "g", "20190601001500", 0, "")]
+    assert land(rows) == want and land(rows.where(F.col("archive") == empty)) == want[2:] and land(rows.limit(0)) == []
+    assert [r.value for r in spark.read.text(f"{scratch}/kind=export/batch_id=20190601000000").collect()] == ["1\ta", "", "2\t\u00fc"]
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("kind=")) == ["kind=export", "kind=report"]

@@ -12,13 +12,13 @@ mention counts per event, only the months that such days touch are served anew.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.operators import channels, words
 from tidewire.plans.serving import check_serving, refresh_views_from, serving_items, serving_projection, write_sources
+from tidewire.sources.files import exists
 from tidewire.streaming import jobs as partial_jobs
 from tidewire.streaming.deliveries import batch_day, read_days, write_days
 
@@ -46,12 +46,8 @@ def months_of(spark: SparkSession, state: str, event_days: list[str], mention_da
 
 def read_months(spark: SparkSession, state: str) -> list[str]:
     """Months whose served mention counts are out of date."""
-    try:
-        return sorted({r[0] for r in spark.read.schema(MONTHS).parquet(f"{state}/stale_months").collect()})
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
+    path = f"{state}/stale_months"
+    return sorted({r[0] for r in spark.read.schema(MONTHS).parquet(path).collect()}) if exists(spark, path) else []
 
 
 def update_partials(spark: SparkSession, state: str, events: DataFrame, mentions_df: DataFrame, batch_id: str | None) -> None:

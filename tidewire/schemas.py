@@ -140,3 +140,10 @@ SERVING_TABLES = {
         ("year_month_int", "int", True),
     ],
 }
+
+# Suffixes of the three archive kinds, as the feed names them.
+KIND_SUFFIXES = (
+    (".export.CSV.zip", "export"),
+    (".mentions.CSV.zip", "mentions"),
+    (".gkg.csv.zip", "gkg"),
+)

@@ -11,6 +11,7 @@ the run.
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 
@@ -19,18 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.schemas import FEED_SCHEMAS, with_batch
-from tidewire.session import checkpoint_dir
+from tidewire.schemas import FEED_SCHEMAS, KIND_SUFFIXES, with_batch
+from tidewire.sources.files import exists
 from tidewire.sources.pages import spread_urls
 
 UNPACKED = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
     T.StructField("line", T.StringType()),
-    T.StructField("error", T.StringType()),
 ])
+REPORT = "archive string, member string, batch_id string, lines bigint, error string"
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("file_name", T.StringType()),
@@ -38,12 +37,6 @@ FETCHED = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-# Suffixes of the three archive kinds, as the feed names them.
-KIND_SUFFIXES = (
-    (".export.CSV.zip", "export"),
-    (".mentions.CSV.zip", "mentions"),
-    (".gkg.csv.zip", "gkg"),
-)
 _CHUNK = 50_000
 
 
@@ -55,36 +48,34 @@ def archive_kind(name: F.Column) -> F.Column:
     return out
 
 
-def _unpacker():
+def _unpacker(run: str):
     """The per-task unzip step, built as a closure so that it ships to the
     workers by value and needs no import of this package there."""
     suffixes = KIND_SUFFIXES
-    columns = UNPACKED.fieldNames()
     chunk = _CHUNK
 
     def unpack_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
         for pdf in batches:
             for name, content in zip(pdf["archive"], pdf["content"]):
                 batch_id = name[:14] if name else None
                 kind = next((k for s, k in suffixes if name and name.endswith(s)), None)
+                report = {"archive": name, "batch_id": batch_id, "lines": 0}
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
                         first = zf.infolist()[0]
-                        text = zf.read(first).decode("utf-8", errors="replace")
+                        lines = zf.read(first).decode("utf-8", errors="replace").split("\n")
                 except Exception as err:
-                    yield pd.DataFrame([(name, None, batch_id, kind, None, f"{type(err).__name__}: {err}")],
-                                       columns=columns)
-                    continue
-                lines = text.split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
-                lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-                if not lines:
-                    yield pd.DataFrame([(name, first.filename, batch_id, kind, None, None)], columns=columns)
-                for start in range(0, len(lines), chunk):
-                    yield pd.DataFrame({"archive": name, "member": first.filename, "batch_id": batch_id,
-                                        "kind": kind, "line": lines[start:start + chunk], "error": None},
-                                       columns=columns)
+                    report["error"] = f"{type(err).__name__}: {err}"
+                else:
+                    if lines[-1] == "":
+                        lines.pop()
+                    report |= {"member": first.filename, "lines": len(lines)}
+                    for start in range(0, len(lines), chunk):
+                        part = [ln.removesuffix("\r") for ln in lines[start:start + chunk]]
+                        yield pd.DataFrame({"kind": kind, "batch_id": batch_id, "line": part})
+                yield pd.DataFrame({"kind": ["report"], "batch_id": [run], "line": [json.dumps(report)]})
     return unpack_archives
 
 
@@ -95,34 +86,24 @@ def stored_archives(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.substring_index("path", "/", -1).alias("archive"), "content"))
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """Lines of each archive's first member; a broken archive gives one error row.
-
-    A successful archive gives one row per line (``line`` set, ``error``
-    null); an empty member gives one row with a null line.
-    """
-    spread = archives.repartition(F.xxhash64("archive"))
-    return spread.mapInPandas(_unpacker(), schema=UNPACKED)
-
-
 def land(spark: SparkSession, archives: DataFrame, raw: str) -> DataFrame:
     """Unpack archives and land each first member under ``raw/kind=<k>/batch_id=<b>``.
 
-    The unpacked rows are checkpointed once, so the archives are read and
-    unzipped a single time for both the landing and the report.  Returns one
-    row per archive: ``(archive, member, batch_id, lines, error)``.
+    A broken archive lands no line.  The same write puts what became of every archive into
+    ``raw/kind=report``, in a folder of this run, so archives are read and lines written once.
+    Returns that report, one row per archive: ``(archive, member, batch_id, lines, error)``.
     """
-    checkpoint_dir(spark)
-    unpacked = unpack(archives).checkpoint(eager=True)
-    (unpacked.where(F.col("error").isNull() & F.col("line").isNotNull())
-     .select("line", "kind", "batch_id")
+    run = uuid.uuid4().hex
+    (archives.repartition(F.xxhash64("archive")).mapInPandas(_unpacker(run), schema=UNPACKED)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "batch_id").text(raw))
-    return (unpacked.groupBy("archive")
-            .agg(F.first("member", ignorenulls=True).alias("member"),
-                 F.first("batch_id", ignorenulls=True).alias("batch_id"),
-                 F.count("line").alias("lines"),
-                 F.first("error", ignorenulls=True).alias("error")))
+    path = f"{raw.rstrip('/')}/kind=report/batch_id={run}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], REPORT)
+    report = spark.read.text(path).select(F.from_json("value", REPORT).alias("_r")).select("_r.*")
+    return (report.groupBy("archive")
+            .agg(F.first("member", ignorenulls=True).alias("member"), F.first("batch_id").alias("batch_id"),
+                 F.sum("lines").alias("lines"), F.first("error", ignorenulls=True).alias("error")))
 
 
 def read_landed(spark: SparkSession, raw: str, kind: str) -> DataFrame:

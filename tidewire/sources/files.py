@@ -17,6 +17,11 @@ def _on_storage(spark: SparkSession, path: str):
     return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    target, storage = _on_storage(spark, path)
+    return storage.exists(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a file, or None where there is none."""
     target, storage = _on_storage(spark, path)
