@@ -53,6 +53,13 @@ def test_gather_keeps_every_link_and_lands_the_batch(spark, sf001, scratch):
         duck(sf001, f"SELECT count(*) AS n FROM feed_events WHERE batch_id = '{batch}'").n[0]
 
 
+def test_gathering_a_batch_without_rows_counts_none(spark, sf0001, scratch):
+    events, mentions = (read_table(spark, sf0001, t) for t in ("feed_events", "feed_mentions"))
+    no_pages = lambda urls: urls.select(F.col("SOURCEURL").alias("url"), F.lit(None).cast("string").alias("text"))
+    got = jobs.gather(spark, events, mentions, no_pages, "20990101000000", scratch)
+    assert (got.events, got.mentions, got.links, got.texts, got.news.count()) == (0, 0, 0, 0, 0)
+
+
 def test_batch_run_twice_replaces_outputs_and_adds_a_version(spark, sf001, scratch):
     first = runs.batch_run(spark, sf001, out=scratch).first()
     second = runs.batch_run(spark, sf001, out=scratch).first()
