@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.html import story_text
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
-from tidewire.functions.text import feed_tokens, kept_feed_tokens, letter_tokens, normalise_text, url_key
+from tidewire.functions.text import counted, feed_tokens, kept_feed_tokens, letter_tokens, normalise_text, url_key
+from tidewire.operators import articles
 from tidewire.operators.links import extract_articles
 
 
@@ -136,3 +137,18 @@ def test_stories_survive_odd_quotes_and_teasers(spark):
     df = spark.createDataFrame([(k,) for k in pages], "html string")
     got = {r.html: r.text for r in df.select("html", story_text("html").alias("text")).collect()}
     assert got == pages
+
+
+def test_counted_words_of_an_array(spark):
+    rows = spark.createDataFrame([(["b", "a", "b", "B"],), ([],), (None,), (["a"],)], "words array<string>")
+    got = [r[0] and [tuple(c) for c in r[0]] for r in rows.select(counted(F.col("words"))).collect()]
+    assert got == [[("B", 1), ("a", 1), ("b", 2)], [], None, [("a", 1)]]
+
+
+def test_terms_are_counted_within_an_article(spark):
+    news = spark.createDataFrame([("k", 1, "Sea the sea sea", "b")], "HashURL string, SQLDATE int, NewsText string, batch_id string")
+    terms = articles.article_terms(news)
+    for found in (terms, articles.article_top_terms(terms)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Aggregate") == 1, "only the choice of each article's text groups rows"
+    assert sorted(tuple(r) for r in terms.select("word", "count").collect()) == [("Sea", 1), ("sea", 2)]

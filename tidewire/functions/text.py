@@ -55,6 +55,17 @@ def letter_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(letters, F.lit("[A-Za-z]+"), 0)
 
 
+def counted(words: Column) -> Column:
+    """The distinct words of an array, each with its ``count``: sorted, equal words are neighbours."""
+    def runs(ranked: Column) -> Column:
+        starts = F.filter(F.transform(ranked, lambda word, i: F.when((i == 0) | (word != F.get(ranked, i - 1)), i)), lambda i: i.isNotNull())
+        # A lambda's argument is worked out once, a column named twice may be worked out for every element.
+        return F.transform(F.array(starts), lambda at: F.transform(at, lambda start, i: F.struct(
+            F.get(ranked, start).alias("word"),
+            (F.coalesce(F.get(at, i + 1), F.size(ranked)) - start).cast("bigint").alias("count"))))
+    return F.flatten(F.flatten(F.transform(F.array(F.array_sort(words)), runs)))
+
+
 def is_stop_word(word: Column, words=SPARK_ENGLISH_STOP_WORDS, case_sensitive: bool = False) -> Column:
     """True when the word is in the stop list (compared on its lower-case form by default)."""
     target = word if case_sensitive else F.lower(word)

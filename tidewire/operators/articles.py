@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
-from tidewire.functions.text import is_stop_word, letter_tokens, normalise_text
+from tidewire.functions.text import counted, is_stop_word, letter_tokens, normalise_text
 
 ARTICLE = ("HashURL", "SQLDATE")
 
@@ -33,11 +33,11 @@ def article_terms(news: DataFrame, stop_words=SPARK_ENGLISH_STOP_WORDS) -> DataF
     """``(HashURL, SQLDATE, word, count)`` with letters-only tokens.
 
     Stop words are compared case-sensitively, so ``'the'`` goes and ``'The'``
-    stays.
+    stays.  An article has one text, so its words are counted within its row and
+    a task holds the counts of one article at a time.
     """
-    words = article_texts(news).select(*ARTICLE, F.explode(letter_tokens("NewsText")).alias("word"))
-    kept = words.where(~is_stop_word(F.col("word"), stop_words, case_sensitive=True))
-    return kept.groupBy(*ARTICLE, "word").agg(F.count(F.lit(1)).alias("count"))
+    kept = F.filter(letter_tokens("NewsText"), lambda word: ~is_stop_word(word, stop_words, case_sensitive=True))
+    return article_texts(news).select(*ARTICLE, F.inline(counted(kept)))
 
 
 def article_top_terms(terms: DataFrame, k: int = 30) -> DataFrame:
