@@ -152,3 +152,9 @@ def test_terms_are_counted_within_an_article(spark):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Aggregate") == 1, "only the choice of each article's text groups rows"
     assert sorted(tuple(r) for r in terms.select("word", "count").collect()) == [("Sea", 1), ("sea", 2)]
+
+
+def test_top_terms_rank_ties_by_word(spark):
+    news = spark.createDataFrame([("k", 1, "b a b c a d", "b")], "HashURL string, SQLDATE int, NewsText string, batch_id string")
+    top = articles.article_top_terms(articles.article_terms(news, stop_words=["d"]), 2)
+    assert sorted(tuple(r) for r in top.select("rank", "word", "count").collect()) == [(1, "a", 2), (2, "b", 2)]
