@@ -53,13 +53,15 @@ def batch_folder(base: str, batch_id: str) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batches(df: DataFrame, base: str, fmt: str = "parquet", csv_options: dict | None = None) -> None:
+def write_batches(df: DataFrame, base: str, fmt: str = "parquet", csv_options: dict | None = None,
+                  together: bool = False) -> None:
     """Write every batch present in ``df``, replacing only those batches.
 
     Rows are rebalanced on the batch first, so each batch folder gets few
-    files, while adaptive execution still splits an oversized batch.
+    files, while adaptive execution still splits an oversized batch.  Where the
+    rows of a batch lie ``together`` already, they are written as they are.
     """
-    (_writer(df.hint("rebalance", "batch_id"), fmt, csv_options)
+    (_writer(df if together else df.hint("rebalance", "batch_id"), fmt, csv_options)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id")
      .save(base))
