@@ -158,3 +158,10 @@ def test_top_terms_rank_ties_by_word(spark):
     news = spark.createDataFrame([("k", 1, "b a b c a d", "b")], "HashURL string, SQLDATE int, NewsText string, batch_id string")
     top = articles.article_top_terms(articles.article_terms(news, stop_words=["d"]), 2)
     assert sorted(tuple(r) for r in top.select("rank", "word", "count").collect()) == [(1, "a", 2), (2, "b", 2)]
+
+
+def test_top_terms_sort_no_rows(spark):
+    """Terms are ranked within their article, so a task never sorts the terms of all its articles."""
+    news = spark.createDataFrame([("k", 1, "b a b", "b")], "HashURL string, SQLDATE int, NewsText string, batch_id string")
+    plan = articles.article_top_terms(articles.article_terms(news))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Sort " not in plan

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
@@ -30,26 +30,23 @@ def article_texts(news: DataFrame) -> DataFrame:
 
 
 def article_terms(news: DataFrame, stop_words=SPARK_ENGLISH_STOP_WORDS) -> DataFrame:
-    """``(HashURL, SQLDATE, word, count)`` with letters-only tokens.
+    """``(HashURL, SQLDATE, rank, word, count)`` with letters-only tokens.
 
     Stop words are compared case-sensitively, so ``'the'`` goes and ``'The'``
-    stays.  An article has one text, so its words are counted within its row and
-    a task holds the counts of one article at a time.
+    stays.  An article has one text, so its words are counted and ranked within
+    its row, the most frequent first and ties by word, and a task holds the
+    counts of one article at a time.
     """
     kept = F.filter(letter_tokens("NewsText"), lambda word: ~is_stop_word(word, stop_words, case_sensitive=True))
-    return article_texts(news).select(*ARTICLE, F.inline(counted(kept)))
+    ranked = F.array_sort(F.transform(counted(kept), lambda term: F.struct(
+        F.negative(term["count"]).alias("fewer"), term["word"].alias("word"))))
+    return article_texts(news).select(*ARTICLE, F.posexplode(ranked).alias("_at", "_term")).select(
+        *ARTICLE, (F.col("_at") + 1).alias("rank"), "_term.word", F.negative("_term.fewer").alias("count"))
 
 
 def article_top_terms(terms: DataFrame, k: int = 30) -> DataFrame:
-    """The ``k`` most frequent terms of every article, ties by word, ranked 1..k.
-
-    The window is partitioned by article, so each group is one article's
-    vocabulary; Spark applies the rank limit before the shuffle.
-    """
-    w = Window.partitionBy(*ARTICLE).orderBy(F.desc("count"), F.asc("word"))
-    return (terms.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(*ARTICLE, F.col("rank").cast("int").alias("rank"), "word", "count"))
+    """The ``k`` most frequent terms of every article, by the ``rank`` that ``article_terms`` gives them."""
+    return terms.where(F.col("rank") <= k).select(*ARTICLE, "rank", "word", "count")
 
 
 def normalise_news(news: DataFrame) -> DataFrame:

@@ -311,7 +311,7 @@ JOIN (SELECT SQLDATE, HashURL FROM feed_news WHERE HashURL IS NOT NULL
 
 def article_terms(spark: SparkSession, base: str) -> DataFrame:
     """Term frequencies of every article."""
-    return articles.article_terms(read_table(spark, base, "feed_news"))
+    return articles.article_terms(read_table(spark, base, "feed_news")).drop("rank")
 
 
 _ARTICLE_TEXT_SQL = """
@@ -335,7 +335,7 @@ GROUP BY HashURL, SQLDATE, word
 
 def article_top_terms(spark: SparkSession, base: str) -> DataFrame:
     """The 30 most frequent terms of every article."""
-    return articles.article_top_terms(article_terms(spark, base))
+    return articles.article_top_terms(articles.article_terms(read_table(spark, base, "feed_news")))
 
 
 ARTICLE_TOP_TERMS_SQL = f"""
