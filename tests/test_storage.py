@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 import os
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,3 +284,17 @@ def test_archives_land_their_first_member_and_a_report(spark, scratch):
     assert land(rows) == want and land(rows.where(F.col("archive") == empty)) == want[2:] and land(rows.limit(0)) == []
     assert [r.value for r in spark.read.text(f"{scratch}/kind=export/batch_id=20190601000000").collect()] == ["1\ta", "", "2\t\u00fc"]
     assert sorted(n for n in os.listdir(scratch) if n.startswith("kind=")) == ["kind=export", "kind=report"]
+
+
+def test_archives_are_unpacked_in_pieces():
+    # An archive made up for the test: 60 MB of equal lines.
+    data, name = io.BytesIO(), "20190601000000.export.CSV.zip"
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("e", (b"x" * 999 + b"\n") * 60_000)
+    stored = pa.RecordBatch.from_pydict({"archive": [name], "content": [data.getvalue()]})
+    tracemalloc.start()
+    try:
+        landed = sum(part.num_rows for part in archives._unpacker("run")(iter([stored])))
+        assert landed == 60_001 and tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()

@@ -1,7 +1,7 @@
 """Feed archives: downloading them, unpacking them and landing their raw lines.
 
 Spark has no HTTP or zip source, so these are the places where Python runs
-inside tasks: ``mapInPandas`` over archive rows, spread over tasks by hash.
+inside tasks: over archive rows, spread over tasks by hash.
 Each archive is one row (a 15-minute feed archive is a few megabytes); its
 first member is landed line by line and the rest of the work is Spark's.
 A corrupt or missing archive becomes a row with an error and does not stop
@@ -16,6 +16,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,8 @@ FETCHED = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-_CHUNK = 50_000
+# Bytes of a member that are read at once.
+_PIECE = 4_000_000
 
 
 def archive_kind(name: F.Column) -> F.Column:
@@ -50,32 +52,42 @@ def archive_kind(name: F.Column) -> F.Column:
 
 def _unpacker(run: str):
     """The per-task unzip step, built as a closure so that it ships to the
-    workers by value and needs no import of this package there."""
+    workers by value and needs no import of this package there.
+
+    A member is read twice, in pieces: to its checksum, so that a broken one
+    lands no line, and then for its lines."""
     suffixes = KIND_SUFFIXES
-    chunk = _CHUNK
+    size = _PIECE
+    text = pa.schema([(name, pa.string()) for name in UNPACKED.fieldNames()])
 
-    def unpack_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import json
 
-        for pdf in batches:
-            for name, content in zip(pdf["archive"], pdf["content"]):
+        def rows(kind, batch_id, lines):
+            return pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in (
+                [kind] * len(lines), [batch_id] * len(lines), lines)], schema=text)
+
+        for batch in batches:
+            for name, content in zip(batch.column("archive"), batch.column("content")):
+                name = name.as_py()
                 batch_id = name[:14] if name else None
                 kind = next((k for s, k in suffixes if name and name.endswith(s)), None)
                 report = {"archive": name, "batch_id": batch_id, "lines": 0}
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        first = zf.infolist()[0]
-                        lines = zf.read(first).decode("utf-8", errors="replace").split("\n")
+                    zf = zipfile.ZipFile(io.BytesIO(content.as_py()))
+                    first = zf.infolist()[0]
+                    with zf.open(first) as member:
+                        while member.read(size):
+                            pass
                 except Exception as err:
                     report["error"] = f"{type(err).__name__}: {err}"
                 else:
-                    if lines[-1] == "":
-                        lines.pop()
-                    report |= {"member": first.filename, "lines": len(lines)}
-                    for start in range(0, len(lines), chunk):
-                        part = [ln.removesuffix("\r") for ln in lines[start:start + chunk]]
-                        yield pd.DataFrame({"kind": kind, "batch_id": batch_id, "line": part})
-                yield pd.DataFrame({"kind": ["report"], "batch_id": [run], "line": [json.dumps(report)]})
+                    report["member"] = first.filename
+                    with io.TextIOWrapper(zf.open(first), "utf-8", errors="replace", newline="\n") as lines:
+                        while part := lines.readlines(size):
+                            report["lines"] += len(part)
+                            yield rows(kind, batch_id, [ln.removesuffix("\n").removesuffix("\r") for ln in part])
+                yield rows("report", run, [json.dumps(report)])
     return unpack_archives
 
 
@@ -94,7 +106,7 @@ def land(spark: SparkSession, archives: DataFrame, raw: str) -> DataFrame:
     Returns that report, one row per archive: ``(archive, member, batch_id, lines, error)``.
     """
     run = uuid.uuid4().hex
-    (archives.repartition(F.xxhash64("archive")).mapInPandas(_unpacker(run), schema=UNPACKED)
+    (archives.repartition(F.xxhash64("archive")).mapInArrow(_unpacker(run), schema=UNPACKED)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "batch_id").text(raw))
     path = f"{raw.rstrip('/')}/kind=report/batch_id={run}"
